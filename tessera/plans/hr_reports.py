@@ -674,7 +674,7 @@ def it_department_staff(spark, root):
 
 IT_DEPARTMENT_STAFF_SQL = """
 SELECT e.employee_id, e.first_name, e.last_name, e.department_id FROM employees e
-WHERE e.department_id IN (SELECT department_id FROM departments WHERE upper(trim(department_name, ' \t\n\r\x0c\x0b')) = 'IT')
+WHERE e.department_id IN (SELECT department_id FROM departments WHERE upper(trim(department_name, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) = 'IT')
 """
 
 
@@ -732,7 +732,7 @@ def job_titles(spark, root):
 
 JOB_TITLES_SQL = """
 SELECT employee_id, job_id,
-       CASE upper(trim(job_id, ' \t\n\r\x0c\x0b'))
+       CASE upper(trim(job_id, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))
          WHEN 'OPS_CLERK' THEN 'Operations Clerk' WHEN 'OPS_LEAD' THEN 'Operations Lead'
          WHEN 'ENG_DEV' THEN 'Engineer' WHEN 'ENG_LEAD' THEN 'Engineering Lead'
          WHEN 'SLS_REP' THEN 'Sales Representative' WHEN 'SLS_MGR' THEN 'Sales Manager'

@@ -44,3 +44,45 @@ CASES = [
 def test_job_matches_reference_sql(spark, small_dir, odd_dir, name, job, sql, which):
     table_dir = small_dir if which == "small" else odd_dir
     assert_same(job(spark, table_dir), table_dir, sql)
+
+from tessera.plans import row_changes as rc
+
+ROW_CHANGE_CASES = [
+    ("department_raise", rc.department_raise, rc.DEPARTMENT_RAISE_SQL),
+    ("salary_to_department_average", rc.salary_to_department_average, rc.SALARY_TO_DEPARTMENT_AVERAGE_SQL),
+    ("raise_below_average", rc.raise_below_average, rc.RAISE_BELOW_AVERAGE_SQL),
+    ("guarded_update", rc.guarded_update, rc.GUARDED_UPDATE_SQL),
+    ("delete_orphans", rc.delete_orphans, rc.DELETE_ORPHANS_SQL),
+    ("delete_top_earners", rc.delete_top_earners, rc.DELETE_TOP_EARNERS_SQL),
+    ("delete_set_null", rc.delete_set_null, rc.DELETE_SET_NULL_SQL),
+    ("dedup_change_log", rc.dedup_change_log, rc.DEDUP_CHANGE_LOG_SQL),
+    ("dedup_people", rc.dedup_people, rc.DEDUP_PEOPLE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", ROW_CHANGE_CASES, ids=[c[0] for c in ROW_CHANGE_CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_row_change_matches_reference_sql(spark, small_dir, odd_dir, name, job, sql, which):
+    table_dir = small_dir if which == "small" else odd_dir
+    assert_same(job(spark, table_dir), table_dir, sql)
+
+from tessera.plans import intake as ik
+
+INTAKE_CASES = [
+    ("intake_ingest", ik.intake_ingest, ik.INTAKE_INGEST_SQL),
+    ("payload_with_defaults", ik.payload_with_defaults, ik.PAYLOAD_WITH_DEFAULTS_SQL),
+    ("missing_required_fields", ik.missing_required_fields, ik.MISSING_REQUIRED_FIELDS_SQL),
+    ("salary_cast_report", ik.salary_cast_report, ik.SALARY_CAST_REPORT_SQL),
+    ("salary_above_company_max", ik.salary_above_company_max, ik.SALARY_ABOVE_COMPANY_MAX_SQL),
+    ("date_parse_filter", ik.date_parse_filter, ik.DATE_PARSE_FILTER_SQL),
+    ("mixed_type_profile", ik.mixed_type_profile, ik.MIXED_TYPE_PROFILE_SQL),
+    ("drop_empty_values", ik.drop_empty_values, ik.DROP_EMPTY_VALUES_SQL),
+    ("merge_upsert", ik.merge_upsert, ik.MERGE_UPSERT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", INTAKE_CASES, ids=[c[0] for c in INTAKE_CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_intake_matches_reference_sql(spark, small_dir, odd_dir, name, job, sql, which):
+    table_dir = small_dir if which == "small" else odd_dir
+    assert_same(job(spark, table_dir), table_dir, sql)
