@@ -24,7 +24,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, Decimal):
         return v.normalize()
     if isinstance(v, (dt.date, dt.datetime, int, str)):
@@ -62,12 +62,40 @@ def spark_rows(df):
     return df.columns, [tuple(norm(x) for x in r) for r in df.collect()]
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return ("f", float(f"{v:.6g}"))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    if v is None:
+        return ("0",)
+    return (type(v).__name__, v)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (float, Decimal, int)) and isinstance(b, (float, Decimal, int)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9) if isinstance(a, float) or isinstance(b, float) else a == b
+    return a == b
+
+
+def rows_match(s_rows, d_rows) -> bool:
+    if len(s_rows) != len(d_rows):
+        return False
+    a = sorted(s_rows, key=_coarse)
+    b = sorted(d_rows, key=_coarse)
+    return all(_close(x, y) for x, y in zip(a, b))
+
+
 def assert_same(df, table_dir: str, sql: str):
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(table_dir, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
     cs, cd = Counter(s_rows), Counter(d_rows)
-    if cs != cd:
+    if cs != cd and not rows_match(s_rows, d_rows):
         only_s = list((cs - cd).elements())[:5]
         only_d = list((cd - cs).elements())[:5]
         raise AssertionError(

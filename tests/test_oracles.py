@@ -86,3 +86,57 @@ INTAKE_CASES = [
 def test_intake_matches_reference_sql(spark, small_dir, odd_dir, name, job, sql, which):
     table_dir = small_dir if which == "small" else odd_dir
     assert_same(job(spark, table_dir), table_dir, sql)
+
+from tessera.plans import notes_text as nt
+
+TEXT_CASES = [
+    ("word_frequency", nt.word_frequency, nt.WORD_FREQUENCY_SQL),
+    ("char_frequency", nt.char_frequency, nt.CHAR_FREQUENCY_SQL),
+    ("text_profile", nt.text_profile, nt.TEXT_PROFILE_SQL),
+    ("token_lengths", nt.token_lengths, nt.TOKEN_LENGTHS_SQL),
+    ("token_extremes", nt.token_extremes, nt.TOKEN_EXTREMES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", TEXT_CASES, ids=[c[0] for c in TEXT_CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_text_matches_reference_sql(spark, small_dir, odd_dir, name, job, sql, which):
+    table_dir = small_dir if which == "small" else odd_dir
+    assert_same(job(spark, table_dir), table_dir, sql)
+
+from tessera.plans import access as ac
+from tessera.plans import accounts as acct
+from tessera.plans import marks as mk
+from tessera.plans import sales as sl
+
+MORE_CASES = [
+    ("access_audit", ac.access_audit, ac.ACCESS_AUDIT_SQL),
+    ("first_denied_request", ac.first_denied_request, ac.FIRST_DENIED_REQUEST_SQL),
+    ("success_within_attempts", ac.success_within_attempts, ac.SUCCESS_WITHIN_ATTEMPTS_SQL),
+    ("marks_report", mk.marks_report, mk.MARKS_REPORT_SQL),
+    ("grade_scores", mk.grade_scores, mk.GRADE_SCORES_SQL),
+    ("marks_until_absent", mk.marks_until_absent, mk.MARKS_UNTIL_ABSENT_SQL),
+    ("order_invoice", sl.order_invoice, sl.ORDER_INVOICE_SQL),
+    ("tiered_pricing", sl.tiered_pricing, sl.TIERED_PRICING_SQL),
+    ("stock_value", sl.stock_value, sl.STOCK_VALUE_SQL),
+    ("price_adjust", sl.price_adjust, sl.PRICE_ADJUST_SQL),
+    ("invoice_product_list", sl.invoice_product_list, sl.INVOICE_PRODUCT_LIST_SQL),
+    ("basket_arrays", sl.basket_arrays, sl.BASKET_ARRAYS_SQL),
+    ("product_pairs", sl.product_pairs, sl.PRODUCT_PAIRS_SQL),
+    ("spend_until_budget", sl.spend_until_budget, sl.SPEND_UNTIL_BUDGET_SQL),
+    ("customer_set_members", sl.customer_set_members, sl.CUSTOMER_SET_MEMBERS_SQL),
+    ("customer_set_compare", sl.customer_set_compare, sl.CUSTOMER_SET_COMPARE_SQL),
+    ("invoice_key_check", sl.invoice_key_check, sl.INVOICE_KEY_CHECK_SQL),
+    ("interest_accrual", acct.interest_accrual, acct.INTEREST_ACCRUAL_SQL),
+    ("loan_decisions", acct.loan_decisions, acct.LOAN_DECISIONS_SQL),
+    ("amount_features", acct.amount_features, acct.AMOUNT_FEATURES_SQL),
+    ("running_deposits", acct.running_deposits, acct.RUNNING_DEPOSITS_SQL),
+    ("account_ledger", acct.account_ledger, acct.ACCOUNT_LEDGER_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_more_jobs_match_reference_sql(spark, small_dir, odd_dir, name, job, sql, which):
+    table_dir = small_dir if which == "small" else odd_dir
+    assert_same(job(spark, table_dir), table_dir, sql)
