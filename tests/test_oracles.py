@@ -140,3 +140,54 @@ MORE_CASES = [
 def test_more_jobs_match_reference_sql(spark, small_dir, odd_dir, name, job, sql, which):
     table_dir = small_dir if which == "small" else odd_dir
     assert_same(job(spark, table_dir), table_dir, sql)
+
+from tessera.plans import people as pp
+from tessera.plans import quality_checks as qc
+
+PEOPLE_QUALITY_CASES = [
+    ("valid_emails", pp.valid_emails, pp.VALID_EMAILS_SQL),
+    ("mask_emails", pp.mask_emails, pp.MASK_EMAILS_SQL),
+    ("format_phones", pp.format_phones, pp.FORMAT_PHONES_SQL),
+    ("salary_revision", pp.salary_revision, pp.SALARY_REVISION_SQL),
+    ("salary_expense", pp.salary_expense, pp.SALARY_EXPENSE_SQL),
+    ("validate_table", qc.validate_table, qc.VALIDATE_TABLE_SQL),
+    ("hr_load_validate", qc.hr_load_validate, qc.HR_LOAD_VALIDATE_SQL),
+    ("repair_and_validate", qc.repair_and_validate, qc.REPAIR_AND_VALIDATE_SQL),
+    ("foreign_key_check", qc.foreign_key_check, qc.FOREIGN_KEY_CHECK_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", PEOPLE_QUALITY_CASES, ids=[c[0] for c in PEOPLE_QUALITY_CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_people_and_quality_match_reference_sql(spark, small_dir, odd_dir, name, job, sql, which):
+    table_dir = small_dir if which == "small" else odd_dir
+    assert_same(job(spark, table_dir), table_dir, sql)
+
+from tessera.plans import changelog as clg
+
+CHANGELOG_CASES = [
+    ("changelog_committed", clg.changelog_committed, clg.CHANGELOG_COMMITTED_SQL),
+    ("changelog_partial_undo", clg.changelog_partial_undo, clg.CHANGELOG_PARTIAL_UNDO_SQL),
+    ("new_hire_append", clg.new_hire_append, clg.NEW_HIRE_APPEND_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CHANGELOG_CASES, ids=[c[0] for c in CHANGELOG_CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_changelog_matches_reference_sql(spark, small_dir, odd_dir, name, job, sql, which):
+    table_dir = small_dir if which == "small" else odd_dir
+    assert_same(job(spark, table_dir), table_dir, sql)
+
+from tessera.plans import grants as gr
+
+GRANT_CASES = [
+    ("grants_current", gr.grants_current, gr.GRANTS_CURRENT_SQL),
+    ("grants_effective", gr.grants_effective, gr.GRANTS_EFFECTIVE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", GRANT_CASES, ids=[c[0] for c in GRANT_CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_grants_match_reference_sql(spark, small_dir, odd_dir, name, job, sql, which):
+    table_dir = small_dir if which == "small" else odd_dir
+    assert_same(job(spark, table_dir), table_dir, sql)
