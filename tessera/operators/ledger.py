@@ -23,7 +23,7 @@ from tessera.functions.text import trim_ws
 
 KNOWN_KINDS = ("deposit", "withdraw")
 
-POSTED_SCHEMA = "entry_id bigint, account_id string, accepted boolean, reason string, balance_cents bigint"
+POSTED_SCHEMA = "entry_id bigint, account_id string, entry_ts timestamp_ntz, accepted boolean, reason string, balance_cents bigint"
 
 REASON_OK = "ok"
 REASON_UNKNOWN = "unknown_kind"
@@ -85,6 +85,7 @@ def _poster(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({
             "entry_id": pdf["entry_id"].to_numpy(),
             "account_id": accounts,
+            "entry_ts": pdf["entry_ts"].to_numpy(),
             "accepted": acc_out,
             "reason": reason_out,
             "balance_cents": bal_out,

@@ -191,3 +191,17 @@ GRANT_CASES = [
 def test_grants_match_reference_sql(spark, small_dir, odd_dir, name, job, sql, which):
     table_dir = small_dir if which == "small" else odd_dir
     assert_same(job(spark, table_dir), table_dir, sql)
+
+from tessera.plans import schema_changes as sc
+
+TABLE_CASES = [
+    ("employees_schema_change", sc.employees_schema_change, sc.EMPLOYEES_SCHEMA_CHANGE_SQL),
+    ("load_summary", sc.load_summary, sc.LOAD_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", TABLE_CASES, ids=[c[0] for c in TABLE_CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_table_jobs_match_reference_sql(spark, small_dir, odd_dir, name, job, sql, which):
+    table_dir = small_dir if which == "small" else odd_dir
+    assert_same(job(spark, table_dir), table_dir, sql)
