@@ -4,6 +4,9 @@ The log holds data rows (INSERT, UPDATE, DELETE with the row image) interleaved
 transaction markers (SAVEPOINT, ROLLBACK_TO, COMMIT, ROLLBACK) from many sessions,
 ordered globally by ``seq``.  Three steps turn it into table states:
 
+Each resolution step is checkpointed in the shared folder: later steps read the
+resolved rows several times, and re-deriving them each time would multiply the plan.
+
 1. ``committed`` - a data row survives when the next COMMIT/ROLLBACK of its session is a
    COMMIT.  The transaction number of a row is the count of end markers before it in
    its session (a segmented prefix sum), so the outcome is an equi-join on
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.sequences import running_sums
+from tessera.session import cut_lineage
 
 DATA_OPS = ("INSERT", "UPDATE", "DELETE")
 END_OPS = ("COMMIT", "ROLLBACK")
@@ -40,9 +44,10 @@ def with_transactions(log: DataFrame) -> DataFrame:
     An end marker belongs to the transaction it closes.  Expects distinct ``seq``.
     """
     is_end = F.when(F.col("op").isin(*END_OPS), F.lit(1)).otherwise(F.lit(0))
-    return running_sums(log, ["session_id"], ["seq"], {"txn": is_end}, inclusive=False).withColumn(
+    numbered = running_sums(log, ["session_id"], ["seq"], {"txn": is_end}, inclusive=False).withColumn(
         "txn", F.col("txn").cast("long")
     )
+    return cut_lineage(numbered)
 
 
 def transaction_outcomes(log_txn: DataFrame) -> DataFrame:
@@ -68,7 +73,9 @@ def undo_intervals(rows: DataFrame) -> DataFrame:
     ``start`` is that savepoint's seq and ``end`` the ROLLBACK_TO's seq; rows strictly
     between them are undone.
     """
-    markers = rows.where(F.col("op").isin("SAVEPOINT", "ROLLBACK_TO")).withColumn("_name", F.lower(F.col("savepoint")))
+    markers = rows.where(F.col("op").isin("SAVEPOINT", "ROLLBACK_TO") & F.col("savepoint").isNotNull()).withColumn(
+        "_name", F.lower(F.col("savepoint"))
+    )
     w = Window.partitionBy("session_id", "txn", "_name").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     latest = markers.withColumn("start", F.max(F.when(F.col("op") == "SAVEPOINT", F.col("seq"))).over(w))
     return latest.where((F.col("op") == "ROLLBACK_TO") & F.col("start").isNotNull()).select(
@@ -89,7 +96,7 @@ def partial_undo(log: DataFrame) -> DataFrame:
     data = rows.where(F.col("op").isin(*DATA_OPS))
     stream = data.withColumn("w", F.lit(0).cast("long")).unionByName(events, allowMissingColumns=True)
     covered = running_sums(stream, ["session_id", "txn"], ["seq"], {"open_undos": F.col("w")}, inclusive=False)
-    return covered.where(F.col("op").isNotNull() & (F.col("open_undos") == 0)).drop("w", "open_undos")
+    return cut_lineage(covered.where(F.col("op").isNotNull() & (F.col("open_undos") == 0)).drop("w", "open_undos"))
 
 
 def change_effects(changes: DataFrame, key: str = "employee_id", image: str = "salary") -> DataFrame:
