@@ -27,6 +27,7 @@ def audit_requests(requests: DataFrame) -> DataFrame:
 
 
 def access_audit(spark, root):
+    """Each access request labelled ALLOWED or DENIED by the requester's role."""
     return audit_requests(_requests(spark, root))
 
 
@@ -68,6 +69,7 @@ def first_denied_of(requests: DataFrame) -> DataFrame:
 
 
 def first_denied_request(spark, root):
+    """Per user, the first denied request and its place in the user's history."""
     return first_denied_of(_requests(spark, root))
 
 
@@ -94,6 +96,7 @@ def success_within_of(requests: DataFrame, n: int = 3) -> DataFrame:
 
 
 def success_within_attempts(spark, root):
+    """Whether each user gets a request allowed within the first three, and when."""
     return success_within_of(_requests(spark, root), 3)
 
 

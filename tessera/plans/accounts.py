@@ -29,6 +29,7 @@ def interest_accrual_of(accounts: DataFrame) -> DataFrame:
 
 
 def interest_accrual(spark, root):
+    """Simple interest and compound final amount per account."""
     return interest_accrual_of(_accounts(spark, root))
 
 
@@ -55,6 +56,7 @@ def loan_decisions_of(accounts: DataFrame) -> DataFrame:
 
 
 def loan_decisions(spark, root):
+    """Loan decision per account holder with the first failing reason."""
     return loan_decisions_of(_accounts(spark, root))
 
 
@@ -83,6 +85,7 @@ def amount_features_of(entries: DataFrame, divisor: int = 7) -> DataFrame:
 
 
 def amount_features(spark, root):
+    """Root, logarithms, rounding and floor division of each ledger amount."""
     return amount_features_of(_entries(spark, root))
 
 
@@ -112,6 +115,7 @@ def running_deposits_of(entries: DataFrame) -> DataFrame:
 
 
 def running_deposits(spark, root):
+    """Running deposit total and count per account in posting order."""
     return running_deposits_of(_entries(spark, root))
 
 

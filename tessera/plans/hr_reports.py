@@ -62,14 +62,17 @@ def dept_job_grouping_sets_of(employees: DataFrame) -> DataFrame:
 
 
 def dept_job_rollup(spark, root):
+    """Headcount and pay per (department, job), department subtotals and a grand total, with subtotal flags."""
     return dept_job_rollup_of(_emp(spark, root))
 
 
 def dept_job_cube(spark, root):
+    """Headcount and pay for every combination of department and job subtotals."""
     return dept_job_cube_of(_emp(spark, root))
 
 
 def dept_job_grouping_sets(spark, root):
+    """Headcount and pay per department and, separately, per job, in one pass."""
     return dept_job_grouping_sets_of(_emp(spark, root))
 
 
@@ -246,6 +249,7 @@ def top_distinct_salaries_of(employees: DataFrame, n: int = 3) -> DataFrame:
 
 
 def top_three_distinct_salaries(spark, root):
+    """Employees whose salary is among the three highest distinct salaries of their department."""
     return top_distinct_salaries_of(_emp(spark, root), 3)
 
 
@@ -277,6 +281,7 @@ def top_earner_per_department_of(employees: DataFrame, departments: DataFrame) -
 
 
 def top_earner_per_department(spark, root):
+    """The best-paid employee of each department (lowest id on ties)."""
     return top_earner_per_department_of(_emp(spark, root), _dept(spark, root))
 
 
@@ -300,6 +305,7 @@ def earliest_hires_of(employees: DataFrame) -> DataFrame:
 
 
 def earliest_hires(spark, root):
+    """Employees hired first in their department, ties kept."""
     return earliest_hires_of(_emp(spark, root))
 
 
@@ -322,6 +328,7 @@ def above_department_average_of(employees: DataFrame) -> DataFrame:
 
 
 def above_department_average(spark, root):
+    """Employees paid more than their department's mean salary."""
     return above_department_average_of(_emp(spark, root))
 
 
@@ -349,6 +356,7 @@ def departments_above_company_average_of(employees: DataFrame) -> DataFrame:
 
 
 def departments_above_company_average(spark, root):
+    """Departments whose mean salary exceeds the company mean."""
     return departments_above_company_average_of(_emp(spark, root))
 
 
@@ -370,6 +378,7 @@ def salary_share_of(employees: DataFrame) -> DataFrame:
 
 
 def salary_share(spark, root):
+    """Each salary as a percentage of the company total."""
     return salary_share_of(_emp(spark, root))
 
 
@@ -388,6 +397,7 @@ def top_salaries_with_ties_of(employees: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_salaries_with_ties(spark, root):
+    """Employees whose salary equals a salary of the ten best-paid rows."""
     return top_salaries_with_ties_of(_emp(spark, root), 10)
 
 
@@ -407,6 +417,7 @@ def top_departments_by_total_of(employees: DataFrame, k: int = 3) -> DataFrame:
 
 
 def top_departments_by_total(spark, root):
+    """Departments whose total salary is among the three highest totals, ties kept."""
     return top_departments_by_total_of(_emp(spark, root), 3)
 
 
@@ -428,6 +439,7 @@ def highest_paid_record_of(employees: DataFrame) -> DataFrame:
 
 
 def highest_paid_record(spark, root):
+    """The whole record of the best-paid employee."""
     return highest_paid_record_of(_emp(spark, root))
 
 
@@ -449,6 +461,7 @@ def tenure_by_department_of(employees: DataFrame, as_of: dt.date = TENURE_AS_OF)
 
 
 def tenure_by_department(spark, root):
+    """Mean years of service per department as of a fixed date."""
     return tenure_by_department_of(_emp(spark, root))
 
 
@@ -480,6 +493,7 @@ def all_commission_departments_of(employees: DataFrame, departments: DataFrame)
 
 
 def all_commission_departments(spark, root):
+    """Departments with staff in which everyone earns a commission."""
     return all_commission_departments_of(_emp(spark, root), _dept(spark, root))
 
 
@@ -499,6 +513,7 @@ def departments_without_staff_of(employees: DataFrame, departments: DataFrame) -
 
 
 def departments_without_staff(spark, root):
+    """Departments no employee belongs to."""
     return departments_without_staff_of(_emp(spark, root), _dept(spark, root))
 
 
@@ -526,6 +541,7 @@ def direct_report_counts_of(employees: DataFrame) -> DataFrame:
 
 
 def direct_report_counts(spark, root):
+    """Direct reports and distinct jobs among them for every employee."""
     return direct_report_counts_of(_emp(spark, root))
 
 
@@ -567,6 +583,7 @@ def join_reconcile_of(employees: DataFrame, departments: DataFrame) -> DataFrame
 
 
 def join_reconcile(spark, root):
+    """Employees and departments reconciled: matched, employee only, department only."""
     return join_reconcile_of(_emp(spark, root), _dept(spark, root))
 
 
@@ -603,6 +620,7 @@ def manager_chain_of(employees: DataFrame) -> DataFrame:
 
 
 def manager_chain(spark, root):
+    """Each employee with the manager's name and the manager's manager."""
     return manager_chain_of(_emp(spark, root))
 
 
@@ -628,6 +646,7 @@ def manager_comparisons_of(employees: DataFrame) -> DataFrame:
 
 
 def manager_comparisons(spark, root):
+    """Each employee compared with their manager on pay, hire date, job and department."""
     return manager_comparisons_of(_emp(spark, root))
 
 
@@ -656,6 +675,7 @@ def employee_department_detail_of(employees: DataFrame, departments: DataFrame)
 
 
 def employee_department_detail(spark, root):
+    """Each employee with department, manager and manager's department names."""
     return employee_department_detail_of(_emp(spark, root), _dept(spark, root))
 
 
@@ -677,6 +697,7 @@ def it_department_staff_of(employees: DataFrame, departments: DataFrame, name: s
 
 
 def it_department_staff(spark, root):
+    """Employees of the IT department, matched by name regardless of case and padding."""
     return it_department_staff_of(_emp(spark, root), _dept(spark, root))
 
 
@@ -702,6 +723,7 @@ EMPLOYEE_SEARCH_COLUMNS = ["employee_id", "last_name", "salary"]
 
 
 def employee_search(spark, root):
+    """Search employees by example (job SLS_REP in department 80)."""
     return search_by_example(_emp(spark, root), EMPLOYEE_SEARCH_COLUMNS, EMPLOYEE_SEARCH_EQUALS)
 
 
@@ -735,6 +757,7 @@ def job_titles_of(employees: DataFrame) -> DataFrame:
 
 
 def job_titles(spark, root):
+    """Job codes recoded into job titles, 'Other' for unknown codes."""
     return job_titles_of(_emp(spark, root))
 
 
@@ -765,6 +788,7 @@ def pay_bands_of(employees: DataFrame) -> DataFrame:
 
 
 def pay_bands(spark, root):
+    """Salary band and tax bracket per employee."""
     return pay_bands_of(_emp(spark, root))
 
 
@@ -790,6 +814,7 @@ def payroll_net_of(employees: DataFrame, tax_pct: int = 10) -> DataFrame:
 
 
 def payroll_net(spark, root):
+    """Monthly gross, tax and net pay per employee."""
     return payroll_net_of(_emp(spark, root))
 
 
@@ -809,6 +834,7 @@ def payroll_bonus_of(employees: DataFrame, pct: int = 10) -> DataFrame:
 
 
 def payroll_bonus(spark, root):
+    """A 10% bonus and the new total pay per employee."""
     return payroll_bonus_of(_emp(spark, root))
 
 

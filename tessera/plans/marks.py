@@ -26,6 +26,7 @@ def marks_report_of(marks: DataFrame, pass_mark: int = 35) -> DataFrame:
 
 
 def marks_report(spark, root):
+    """Per student: total, mean and whether every mark passes."""
     return marks_report_of(_marks(spark, root))
 
 
@@ -49,6 +50,7 @@ def grade_scores_of(marks: DataFrame) -> DataFrame:
 
 
 def grade_scores(spark, root):
+    """Letter grade for every mark."""
     return grade_scores_of(_marks(spark, root))
 
 
@@ -84,6 +86,7 @@ def marks_until_absent_of(marks: DataFrame) -> DataFrame:
 
 
 def marks_until_absent(spark, root):
+    """Per student: count, sum and mean of the marks before the first missing one."""
     return marks_until_absent_of(_marks(spark, root))
 
 

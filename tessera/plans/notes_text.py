@@ -28,6 +28,7 @@ def word_counts(df: DataFrame, text: str) -> DataFrame:
 
 
 def word_frequency(spark, root):
+    """Occurrences of every word across all intake notes."""
     return word_counts(_notes(spark, root), "notes")
 
 
@@ -48,6 +49,7 @@ def char_counts(df: DataFrame, text: str) -> DataFrame:
 
 
 def char_frequency(spark, root):
+    """Occurrences of every character across all intake notes."""
     return char_counts(_notes(spark, root), "notes")
 
 
@@ -72,6 +74,7 @@ def profile_text(df: DataFrame, text: str) -> DataFrame:
 
 
 def text_profile(spark, root):
+    """Characters, words, vowels, digits and white space per intake note."""
     return profile_text(_notes(spark, root), "notes")
 
 
@@ -100,6 +103,7 @@ def words_by_length(df: DataFrame, text: str, min_len: int) -> DataFrame:
 
 
 def token_lengths(spark, root):
+    """Words of four or more characters per note, ordered by length then spelling."""
     return words_by_length(_notes(spark, root), "notes", 4)
 
 
@@ -122,6 +126,7 @@ def word_extremes(df: DataFrame, text: str) -> DataFrame:
 
 
 def token_extremes(spark, root):
+    """Longest and shortest word of each intake note."""
     return word_extremes(_notes(spark, root), "notes")
 
 
@@ -149,4 +154,5 @@ def palindromes(df: DataFrame, text: str) -> DataFrame:
 
 
 def token_palindromes(spark, root):
+    """Palindromic words per intake note with their counts."""
     return palindromes(_notes(spark, root), "notes")

@@ -36,6 +36,7 @@ def department_raise_of(employees: DataFrame, department_id: int = 50, amount: i
 
 
 def department_raise(spark, root):
+    """Raise every salary of department 50 by 500."""
     return department_raise_of(_emp(spark, root))
 
 
@@ -59,6 +60,7 @@ def salary_to_department_average_of(employees: DataFrame) -> DataFrame:
 
 
 def salary_to_department_average(spark, root):
+    """Set each salary to its department's pre-update mean."""
     return salary_to_department_average_of(_emp(spark, root))
 
 
@@ -85,6 +87,7 @@ def raise_below_average_of(employees: DataFrame, pct: int = 10) -> DataFrame:
 
 
 def raise_below_average(spark, root):
+    """10% raise for salaries below the company mean."""
     return raise_below_average_of(_emp(spark, root))
 
 
@@ -110,6 +113,7 @@ def guarded_update_of(employees: DataFrame, department_id: int = GUARD_DEPARTMEN
 
 
 def guarded_update(spark, root):
+    """Set department 10's salaries to 9000 only if at most 5 rows change; report the count."""
     return guarded_update_of(_emp(spark, root))
 
 
@@ -207,6 +211,7 @@ def dedup_people_of(employees: DataFrame) -> DataFrame:
 
 
 def dedup_people(spark, root):
+    """One employee record per e-mail address, lowest id kept."""
     return dedup_people_of(_emp(spark, root))
 
 

@@ -39,6 +39,7 @@ def rewrite_employees(spark: SparkSession, employees: DataFrame, table: str, loc
 
 
 def employees_schema_change(spark, root):
+    """Rewrite employees under the next schema in a new table and swap it in by name."""
     name = f"employees_{uuid.uuid4().hex[:12]}"
     location = new_output_dir(spark, "employees_schema_change") + "/employees"
     return rewrite_employees(spark, read_table(spark, root, "employees"), name, location)
@@ -70,6 +71,7 @@ def load_summary_of(tables: dict[str, DataFrame], batch_size: int = LOAD_BATCH_S
 
 
 def load_summary(spark, root):
+    """Table count, total rows and 10000-row batches for the load set."""
     return load_summary_of({t: read_table(spark, root, t) for t in LOAD_TABLES}, LOAD_BATCH_SIZE)
 
 

@@ -16,16 +16,19 @@ def stream_source(root: str, name: str) -> str:
 
 
 def ledger_stream_balances(spark, root):
+    """Account balances maintained from the ledger read as a stream."""
     work = new_output_dir(spark, "ledger_stream_balances")
     return run_ledger_stream(spark, stream_source(root, "ledger_entries"), read_table(spark, root, "accounts"), work)
 
 
 def changelog_stream_apply(spark, root):
+    """The employees table kept current from the change log read as a stream."""
     work = new_output_dir(spark, "changelog_stream_apply")
     return run_changelog_stream(spark, stream_source(root, "emp_changes"), read_table(spark, root, "employees"), work)
 
 
 def request_audit_stream(spark, root):
+    """Allowed and denied request counts per user, maintained from a stream."""
     work = new_output_dir(spark, "request_audit_stream")
     return run_request_audit_stream(spark, stream_source(root, "access_requests"), work)
 
