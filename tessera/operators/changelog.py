@@ -84,19 +84,27 @@ def undo_intervals(rows: DataFrame) -> DataFrame:
 
 
 def partial_undo(log: DataFrame) -> DataFrame:
-    """Committed data rows that no ROLLBACK TO SAVEPOINT of their transaction undid."""
+    """Committed data rows that no ROLLBACK TO SAVEPOINT of their transaction undid.
+
+    Only transactions holding an undo interval go through the coverage prefix sum; the
+    data rows of all other committed transactions survive as they are.
+    """
     rows = committed_rows(log)
     intervals = undo_intervals(rows)
+    touched = intervals.select("session_id", "txn").distinct()
+    data = rows.where(F.col("op").isin(*DATA_OPS))
+    untouched = data.join(touched, ["session_id", "txn"], "left_anti")
     events = (
         intervals.select("session_id", "txn", F.col("start").alias("seq"), F.lit(1).alias("w"))
         .unionByName(intervals.select("session_id", "txn", F.col("end").alias("seq"), F.lit(-1).alias("w")))
         .groupBy("session_id", "txn", "seq")
         .agg(F.sum("w").alias("w"))
     )
-    data = rows.where(F.col("op").isin(*DATA_OPS))
-    stream = data.withColumn("w", F.lit(0).cast("long")).unionByName(events, allowMissingColumns=True)
+    candidates = data.join(touched, ["session_id", "txn"], "left_semi")
+    stream = candidates.withColumn("w", F.lit(0).cast("long")).unionByName(events, allowMissingColumns=True)
     covered = running_sums(stream, ["session_id", "txn"], ["seq"], {"open_undos": F.col("w")}, inclusive=False)
-    return cut_lineage(covered.where(F.col("op").isNotNull() & (F.col("open_undos") == 0)).drop("w", "open_undos"))
+    kept = covered.where(F.col("op").isNotNull() & (F.col("open_undos") == 0)).drop("w", "open_undos")
+    return cut_lineage(untouched.unionByName(kept))
 
 
 def change_effects(changes: DataFrame, key: str = "employee_id", image: str = "salary") -> DataFrame:

@@ -6,8 +6,8 @@ account and sorted by (account, entry_ts, entry_id) inside each partition; a
 ``mapInPandas`` pass then walks the sorted stream batch by batch, carrying the current
 account and balance across Arrow batches.  Memory stays bounded however many entries
 an account has.  Within a batch the work is vectorised: a running sum gives every
-balance directly, and the Python loop runs only from the first entry that could be an
-overdraft.  Amounts travel as integer cents, so posting is exact.
+balance directly, and a Python loop runs only inside the sub-chunk of 2048 entries where
+an overdraft can occur, from that entry on.  Amounts travel as integer cents, so posting is exact.
 """
 
 from __future__ import annotations
@@ -31,8 +31,15 @@ REASON_NON_POSITIVE = "non_positive"
 REASON_INSUFFICIENT = "insufficient"
 
 
-def _post_block(kind: np.ndarray, cents: np.ndarray, valid: np.ndarray, start: int):
-    """Post one account's consecutive entries from balance ``start``; returns (accepted, reasons, balances)."""
+SUB_CHUNK = 2048
+
+
+def _post_run(kind: np.ndarray, cents: np.ndarray, valid: np.ndarray, start: int):
+    """Post consecutive entries of one account from balance ``start``; returns (accepted, reasons, balances).
+
+    A running sum gives every balance at once; only from the first withdrawal that could
+    overdraw does a Python loop take over, and only until the end of this run.
+    """
     n = len(kind)
     is_dep = kind == "deposit"
     is_wd = kind == "withdraw"
@@ -58,6 +65,22 @@ def _post_block(kind: np.ndarray, cents: np.ndarray, valid: np.ndarray, start: i
     return accepted, reasons, balances
 
 
+def _post_block(kind: np.ndarray, cents: np.ndarray, valid: np.ndarray, start: int):
+    """Post one account's consecutive entries in sub-chunks, so an overdraft only sends its
+    own sub-chunk through the loop."""
+    if len(kind) <= SUB_CHUNK:
+        return _post_run(kind, cents, valid, start)
+    acc, rea, bal = [], [], []
+    balance = start
+    for i in range(0, len(kind), SUB_CHUNK):
+        a, r, b = _post_run(kind[i:i + SUB_CHUNK], cents[i:i + SUB_CHUNK], valid[i:i + SUB_CHUNK], balance)
+        acc.append(a)
+        rea.append(r)
+        bal.append(b)
+        balance = int(b[-1])
+    return np.concatenate(acc), np.concatenate(rea), np.concatenate(bal)
+
+
 def _poster(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     current, balance = None, 0
     for pdf in batches:

@@ -4,10 +4,10 @@ A window ``PARTITION BY key ORDER BY ...`` sorts every key's rows inside one tas
 key holding a third of the data would become a third of the job on one core.  These
 helpers avoid that:
 
-* ``running_sums`` is a segmented prefix sum: a key with many rows is cut into
-  contiguous chunks of its order range, so a hot key is split across many tasks; each
-  chunk computes local running sums, a tiny per-(key, chunk) total table supplies each
-  chunk's offset, and a join adds it back.
+* ``running_sums`` measures the largest key first; a key too large for one task is cut
+  into contiguous chunks of its order range (a segmented prefix sum), so a hot key is
+  split across many tasks; each (key, chunk) computes local running sums, a small
+  per-(key, chunk) total table supplies each chunk's offset, and a join adds it back.
 * ``first_in_order`` / ``position_of`` answer "which is the first row that ..." and
   "how many rows come before it" with grouped aggregates over an ordering struct, which
   combine partially on the map side.
@@ -43,20 +43,32 @@ def running_sums(df: DataFrame, keys: list[str], order: list[str], values: dict[
                  inclusive: bool = True, rows_per_chunk: int = 2_000_000) -> DataFrame:
     """Add one running-sum column per entry of ``values`` (NULL counts as 0), per key in order.
 
-    A key with more than ``rows_per_chunk`` rows is cut into contiguous chunks of its
-    first order column's range; chunk ids are a pure function of the row and its key's
-    (count, min, max), so a retried or re-read stage assigns the same chunks.  Each
-    chunk computes local running sums in its own task; the totals of earlier chunks are
-    added back through a small (key, chunk) table.  ``inclusive`` includes the row's own
-    value.  The first order column must be numeric, a date or a timestamp.
+    One small aggregate job first measures the largest key.  When no key has more than
+    ``rows_per_chunk`` rows, a plain window per key is used.  Otherwise a key is cut into
+    contiguous chunks of its first order column's range (chunk ids are a pure function
+    of the row and its key's count, min and max, so retried or re-read stages agree);
+    each (key, chunk) computes local running sums in its own task and the totals of the
+    key's earlier chunks are added back through a small (key, chunk) table.
+    ``inclusive`` includes the row's own value.  The first order column must be numeric,
+    a date or a timestamp.
     """
     names = list(values)
     pos = order_position(F.col(order[0]), dict(df.dtypes)[order[0]])
     base = df.withColumns({f"_v{i}": F.coalesce(values[name], F.lit(0)) for i, name in enumerate(names)}).withColumn("_pos", pos)
-
     stats = base.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi")
     )
+    largest = stats.agg(F.max("_cnt")).first()[0] or 0
+    helper = [f"_v{i}" for i in range(len(names))]
+
+    if largest <= rows_per_chunk:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        outs = {}
+        for i, name in enumerate(names):
+            running = F.sum(f"_v{i}").over(w)
+            outs[name] = running if inclusive else running - F.col(f"_v{i}")
+        return base.withColumns(outs).drop("_pos", *helper)
+
     n_chunks = F.ceil(F.col("_cnt") / F.lit(rows_per_chunk))
     span = F.col("_hi") - F.col("_lo") + F.lit(1.0)
     chunk = F.when(n_chunks <= 1, F.lit(0)).otherwise(
@@ -78,8 +90,7 @@ def running_sums(df: DataFrame, keys: list[str], order: list[str], values: dict[
     for i, name in enumerate(names):
         running = F.col(f"_l{i}") + F.col(f"_o{i}")
         outs[name] = running if inclusive else running - F.col(f"_v{i}")
-    helper = ["_chunk"] + [f"_{p}{i}" for i in range(len(names)) for p in ("v", "l", "o")]
-    return joined.withColumns(outs).drop(*helper)
+    return joined.withColumns(outs).drop("_chunk", *helper, *[f"_{p}{i}" for i in range(len(names)) for p in ("l", "o")])
 
 
 def first_in_order(df: DataFrame, keys: list[str], order: list[str], pred: Column, name: str = "first") -> DataFrame:

@@ -55,13 +55,17 @@ def new_output_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the re-read copy.
+    """Materialise ``df`` as a Parquet table in the shared folder and return it read back.
 
-    Used by iterative jobs so that plans do not grow with each round and a lost
-    executor does not force recomputation from the first round.
+    Used by iterative and multi-stage jobs so that plans do not grow with each round and a
+    lost executor only recomputes from the last stored stage.  A written table is computed
+    once and stored columnar, unlike an RDD checkpoint, which serialises rows and
+    recomputes the plan to write them.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/stages/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:

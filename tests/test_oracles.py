@@ -205,3 +205,21 @@ TABLE_CASES = [
 def test_table_jobs_match_reference_sql(spark, small_dir, odd_dir, name, job, sql, which):
     table_dir = small_dir if which == "small" else odd_dir
     assert_same(job(spark, table_dir), table_dir, sql)
+
+from tessera.plans import workforce as wf
+
+WORKFORCE_CASES = [
+    ("managers_of_many", wf.managers_of_many, wf.MANAGERS_OF_MANY_SQL),
+    ("large_department_staff", wf.large_department_staff, wf.LARGE_DEPARTMENT_STAFF_SQL),
+    ("headcount_by_year", wf.headcount_by_year, wf.HEADCOUNT_BY_YEAR_SQL),
+    ("hire_calendar", wf.hire_calendar, wf.HIRE_CALENDAR_SQL),
+    ("best_paid_department_staff", wf.best_paid_department_staff, wf.BEST_PAID_DEPARTMENT_STAFF_SQL),
+    ("wide_pay_spread", wf.wide_pay_spread, wf.WIDE_PAY_SPREAD_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", WORKFORCE_CASES, ids=[c[0] for c in WORKFORCE_CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_workforce_matches_reference_sql(spark, small_dir, odd_dir, name, job, sql, which):
+    table_dir = small_dir if which == "small" else odd_dir
+    assert_same(job(spark, table_dir), table_dir, sql)
