@@ -77,11 +77,11 @@ def revise_salaries(employees: DataFrame) -> DataFrame:
     return employees.withColumn("raise_pct", pct).withColumn("revised_salary", revised)
 
 
-def salary_revision(spark, root):
+def salary_revision(spark, root, out=None):
     """Revision report per employee; the revised employees table is written to a new folder."""
     revised = revise_salaries(_emp(spark, root))
     table = revised.withColumn("salary", F.col("revised_salary").cast("decimal(8,2)")).drop("raise_pct", "revised_salary")
-    write_parquet(table, new_output_dir(spark, "salary_revision") + "/employees")
+    write_parquet(table, (out or new_output_dir(spark, "salary_revision")) + "/employees")
     return revised.select("employee_id", "salary", "performance_score", "raise_pct", "revised_salary")
 
 

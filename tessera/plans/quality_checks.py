@@ -81,14 +81,14 @@ def _failed_list_sql(names: list[str]) -> str:
     return f"list_sort(list_filter([{items}], lambda x: x IS NOT NULL))"
 
 
-def hr_load_validate(spark, root):
+def hr_load_validate(spark, root, out=None):
     """Read both files under declared schemas (failing on a mismatch), test the load rules on
     every employee row, and write accepted rows and quarantined rows to separate tables."""
     emp = read_declared(spark, root, "employees")
     dept = read_declared(spark, root, "departments")
     tagged = Q.failed_rules(emp, employee_rules(emp, dept, full=False))
     tagged = tagged.withColumn("accepted", F.size("failed_rules") == 0)
-    out = new_output_dir(spark, "hr_load_validate")
+    out = out or new_output_dir(spark, "hr_load_validate")
     stored = write_parquet(tagged, f"{out}/checked")
     write_parquet(stored.where("accepted").drop("failed_rules", "accepted"), f"{out}/clean")
     write_parquet(stored.where("NOT accepted").drop("accepted"), f"{out}/quarantine")
@@ -120,12 +120,12 @@ def repair_employees(employees: DataFrame, departments: DataFrame) -> DataFrame:
     ])
 
 
-def repair_and_validate(spark, root):
+def repair_and_validate(spark, root, out=None):
     """Repair a batch, check only the end state, and split accepted from rejected rows."""
     emp, dept = read_table(spark, root, "employees"), read_table(spark, root, "departments")
     repaired = repair_employees(emp, dept)
     tagged = Q.failed_rules(repaired, employee_rules(repaired, dept)).withColumn("accepted", F.size("failed_rules") == 0)
-    out = new_output_dir(spark, "repair_and_validate")
+    out = out or new_output_dir(spark, "repair_and_validate")
     stored = write_parquet(tagged, f"{out}/checked")
     write_parquet(stored.where("accepted").drop("failed_rules", "accepted"), f"{out}/accepted")
     write_parquet(stored.where("NOT accepted").drop("accepted"), f"{out}/quarantine")

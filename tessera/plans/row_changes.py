@@ -177,10 +177,10 @@ def delete_set_null_of(employees: DataFrame, departments: DataFrame) -> tuple[Da
     return remaining, cleared
 
 
-def delete_set_null(spark, root):
+def delete_set_null(spark, root, out=None):
     """ON DELETE SET NULL: writes both tables to a new folder and returns each employee's department after."""
     remaining, cleared = delete_set_null_of(_emp(spark, root), _dept(spark, root))
-    out = new_output_dir(spark, "delete_set_null")
+    out = out or new_output_dir(spark, "delete_set_null")
     write_parquet(remaining, f"{out}/departments")
     stored = write_parquet(cleared, f"{out}/employees")
     return stored.select("employee_id", "department_id")
