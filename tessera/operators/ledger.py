@@ -16,10 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import trim_ws
+from tessera.operators.sequences import order_position
+from tessera.session import cut_lineage
 
 KNOWN_KINDS = ("deposit", "withdraw")
 
@@ -82,11 +84,19 @@ def _post_block(kind: np.ndarray, cents: np.ndarray, valid: np.ndarray, start: i
 
 
 def _poster(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Post rows sorted by (account, chunk, entry_ts, entry_id), carrying the balance across batches.
+
+    The balance restarts from ``opening_cents`` when the account changes and grows by
+    ``chunk_gap`` when a new chunk of the same account starts (the movement of the
+    entries between chunks, posted elsewhere).
+    """
     current, balance = None, 0
     for pdf in batches:
         if pdf.empty:
             continue
         accounts = pdf["account_id"].to_numpy()
+        chunks = pdf["_chunk"].to_numpy(dtype=np.int64)
+        gaps = pdf["chunk_gap"].to_numpy(dtype=np.int64)
         kinds = pdf["kind"].to_numpy()
         cents = pdf["amount_cents"].fillna(0).to_numpy(dtype=np.int64)
         valid = (pdf["amount_cents"].notna() & (pdf["amount_cents"] > 0)).to_numpy() & np.isin(kinds, KNOWN_KINDS)
@@ -94,14 +104,17 @@ def _poster(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc_out = np.zeros(len(pdf), dtype=bool)
         reason_out = np.empty(len(pdf), dtype=object)
         bal_out = np.zeros(len(pdf), dtype=np.int64)
-        # Boundaries of runs of equal account ids inside this batch.
-        change = np.flatnonzero(accounts[1:] != accounts[:-1]) + 1
+        # Boundaries of runs of equal (account, chunk) inside this batch.
+        change = np.flatnonzero((accounts[1:] != accounts[:-1]) | (chunks[1:] != chunks[:-1])) + 1
         starts = np.concatenate(([0], change))
         ends = np.concatenate((change, [len(pdf)]))
         for s, e in zip(starts, ends):
-            acct = accounts[s]
-            if acct != current:
-                current, balance = acct, int(opening[s])
+            run = (accounts[s], chunks[s])
+            if current is None or run[0] != current[0]:
+                balance = int(opening[s]) + int(gaps[s])
+            elif run[1] != current[1]:
+                balance += int(gaps[s])
+            current = run
             a, r, b = _post_block(kinds[s:e], cents[s:e], valid[s:e], balance)
             acc_out[s:e], reason_out[s:e], bal_out[s:e] = a, r, b
             balance = int(b[-1])
@@ -130,13 +143,100 @@ def prepare_entries(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def post_prepared(prepared: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Post prepared entries (see ``prepare_entries``); returns one row per entry with the balance in cents."""
-    n = partitions or int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = prepared.repartition(n, "account_id").sortWithinPartitions("account_id", "entry_ts", "entry_id")
+def _sequential(rows: DataFrame, partitions: int) -> DataFrame:
+    """Post rows (with ``_chunk`` and ``chunk_gap``) one account at a time, in order."""
+    ordered = rows.repartition(partitions, "account_id").sortWithinPartitions("account_id", "_chunk", "entry_ts", "entry_id")
     return ordered.mapInPandas(_poster, POSTED_SCHEMA)
 
 
+def _reason(kind, valid):
+    return (F.when(valid, F.lit(REASON_OK))
+            .when(kind.isin(*KNOWN_KINDS), F.lit(REASON_NON_POSITIVE))
+            .otherwise(F.lit(REASON_UNKNOWN)))
+
+
+def post_prepared(prepared: DataFrame, partitions: int | None = None, rows_per_chunk: int = 2_000_000) -> DataFrame:
+    """Post prepared entries (see ``prepare_entries``); one row per entry with the balance in cents.
+
+    One small aggregate job measures the largest account.  If every account fits in one
+    task, accounts are posted sequentially, each in one task.  Otherwise large accounts
+    are cut into ordered chunks and posted optimistically in parallel:
+
+    * per chunk, a window pass gives its net movement with every entry accepted and the
+      least starting balance at which none of its withdrawals is rejected (``need``);
+    * chunk starts follow from a prefix sum of nets over the small chunk table; a chunk
+      whose start covers its need posts without rejections, balances being the start plus
+      the running movement.  Rejections only ever leave more money, so such a chunk
+      stays clean whatever happens before it;
+    * the remaining chunks go through the sequential poster, each starting from the
+      previous such chunk's end plus the movement of the clean chunks in between, and the
+      clean chunks after them are re-anchored on those exact end balances.
+    """
+    spark = prepared.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pos = order_position(F.col("entry_ts"), "timestamp_ntz")
+    stats = prepared.withColumn("_pos", pos).groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi")
+    )
+    largest = stats.agg(F.max("_cnt")).first()[0] or 0
+    if largest <= rows_per_chunk:
+        return _sequential(prepared.withColumn("_chunk", F.lit(0).cast("long")).withColumn("chunk_gap", F.lit(0).cast("long")), n)
+
+    n_chunks = F.ceil(F.col("_cnt") / F.lit(rows_per_chunk))
+    span = F.col("_hi") - F.col("_lo") + F.lit(1.0)
+    chunk = F.when(n_chunks <= 1, F.lit(0)).otherwise(
+        F.least(n_chunks - 1, F.floor((pos - F.col("_lo")) * n_chunks / span))
+    ).cast("long")
+    kind, cents = F.col("kind"), F.col("amount_cents")
+    valid = F.coalesce(cents > 0, F.lit(False)) & kind.isin(*KNOWN_KINDS)
+    signed = F.when(valid & (kind == "deposit"), cents).when(valid, -cents).otherwise(F.lit(0)).cast("long")
+    rows = prepared.join(stats, "account_id").withColumn("_chunk", chunk).drop("_cnt", "_lo", "_hi").withColumns(
+        {"_valid": valid, "_signed": signed}
+    )
+    w = Window.partitionBy("account_id", "_chunk").orderBy("entry_ts", "entry_id").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_run", F.sum("_signed").over(w))
+    rows = rows.withColumn("_need", F.when(F.col("_valid") & (kind == "withdraw"), cents - (F.col("_run") - F.col("_signed"))))
+    rows = cut_lineage(rows)
+
+    by_chunk = Window.partitionBy("account_id").orderBy("_chunk")
+    before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = rows.groupBy("account_id", "_chunk").agg(
+        F.sum("_signed").alias("net"), F.max("_need").alias("need"), F.first("opening_cents").alias("opening")
+    )
+    chunks = chunks.withColumn("opt_start", F.col("opening") + F.coalesce(F.sum("net").over(before), F.lit(0)))
+    chunks = chunks.withColumn("dirty", F.coalesce(F.col("opt_start") < F.col("need"), F.lit(False)))
+    chunks = chunks.withColumn(
+        "clean_before", F.coalesce(F.sum(F.when(~F.col("dirty"), F.col("net")).otherwise(0)).over(before), F.lit(0))
+    )
+    chunks = cut_lineage(chunks)
+
+    dirty = chunks.where("dirty")
+    gaps = dirty.withColumn(
+        "chunk_gap",
+        F.col("clean_before") - F.coalesce(F.lag("clean_before").over(Window.partitionBy("account_id").orderBy("_chunk")), F.lit(0)),
+    ).select("account_id", "_chunk", "chunk_gap")
+    dirty_rows = rows.join(gaps, ["account_id", "_chunk"], "inner").select(
+        "account_id", "entry_ts", "entry_id", "kind", "amount_cents", "opening_cents", "_chunk", "chunk_gap"
+    )
+    posted_dirty = cut_lineage(_sequential(dirty_rows, n).join(rows.select("entry_id", "_chunk"), "entry_id"))
+
+    ends = posted_dirty.groupBy("account_id", "_chunk").agg(
+        F.max_by("balance_cents", F.struct("entry_ts", "entry_id")).alias("end_balance")
+    )
+    anchored = chunks.join(ends, ["account_id", "_chunk"], "left").withColumn(
+        "anchor",
+        F.coalesce(
+            F.last(F.when(F.col("dirty"), F.col("end_balance") - F.col("clean_before")), ignorenulls=True).over(before),
+            F.col("opening"),
+        ),
+    ).where(~F.col("dirty")).select("account_id", "_chunk", (F.col("anchor") + F.col("clean_before")).alias("start"))
+    clean_rows = rows.join(anchored, ["account_id", "_chunk"], "inner").select(
+        "entry_id", "account_id", "entry_ts", F.col("_valid").alias("accepted"),
+        _reason(kind, F.col("_valid")).alias("reason"), (F.col("start") + F.col("_run")).alias("balance_cents"),
+    )
+    return clean_rows.unionByName(posted_dirty.drop("_chunk"))
+
+
 def cents_to_money(c, precision: int = 20):
     return (F.col(c).cast(f"decimal({precision},0)") / F.lit(100)).cast(f"decimal({precision},2)")
 
