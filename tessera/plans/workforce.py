@@ -161,3 +161,45 @@ FROM employees e JOIN departments d ON e.department_id = d.department_id
 GROUP BY d.department_id, d.department_name
 HAVING max(e.salary) - min(e.salary) > 10000
 """
+
+
+def pay_arithmetic_of(employees: DataFrame, unit: int = 1000) -> DataFrame:
+    """Integer and row-wise arithmetic on pay: monthly pay (half-even cents), thousands and
+    remainder by floor division, the larger and smaller of salary and commission pay,
+    and bit flags of the performance score."""
+    s = F.col("salary")
+    commission_pay = (s * F.coalesce(F.col("commission_pct"), F.lit(0))).cast("decimal(10,2)")
+    remainder = ((s % unit) + unit) % unit
+    score, years = F.col("performance_score"), F.col("experience")
+    return employees.select(
+        "employee_id",
+        F.bround(s / 12, 2).cast("decimal(10,2)").alias("monthly"),
+        ((s - remainder) / unit).cast("bigint").alias("thousands"),
+        remainder.cast("decimal(8,2)").alias("remainder"),
+        F.greatest(s, commission_pay).alias("larger_pay"),
+        F.least(s, commission_pay).alias("smaller_pay"),
+        (score.bitwiseAND(1) == 1).alias("odd_score"),
+        score.bitwiseOR(years).alias("score_or_years"),
+        score.bitwiseXOR(years).alias("score_xor_years"),
+        F.bitwise_not(score).alias("score_not"),
+        F.shiftleft(score, 1).alias("score_doubled"),
+        F.shiftright(score, 1).alias("score_halved"),
+    )
+
+
+def pay_arithmetic(spark, root):
+    """Monthly pay, floor division by thousands, larger and smaller pay part, and score bit flags."""
+    return pay_arithmetic_of(_emp(spark, root))
+
+
+PAY_ARITHMETIC_SQL = """
+SELECT employee_id, CAST(round_even(salary / 12, 2) AS DECIMAL(10,2)) AS monthly,
+       CAST((salary - ((salary % 1000) + 1000) % 1000) / 1000 AS BIGINT) AS thousands,
+       CAST(((salary % 1000) + 1000) % 1000 AS DECIMAL(8,2)) AS remainder,
+       greatest(salary, CAST(salary * coalesce(commission_pct, 0) AS DECIMAL(10,2))) AS larger_pay,
+       least(salary, CAST(salary * coalesce(commission_pct, 0) AS DECIMAL(10,2))) AS smaller_pay,
+       (performance_score & 1) = 1 AS odd_score, performance_score | experience AS score_or_years,
+       xor(performance_score, experience) AS score_xor_years, ~performance_score AS score_not,
+       performance_score * 2 AS score_doubled, CAST(floor(performance_score / 2) AS INTEGER) AS score_halved
+FROM employees
+"""

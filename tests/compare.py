@@ -11,6 +11,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = [
+    "embeddings",
     "employees", "departments", "emp_changes", "grant_log", "access_requests", "accounts",
     "ledger_entries", "products", "invoice_lines", "marks", "intake_forms",
 ]

@@ -223,3 +223,18 @@ WORKFORCE_CASES = [
 def test_workforce_matches_reference_sql(spark, small_dir, odd_dir, name, job, sql, which):
     table_dir = small_dir if which == "small" else odd_dir
     assert_same(job(spark, table_dir), table_dir, sql)
+
+from tessera.plans import vectors as vec
+
+EXTRA_CASES = [
+    ("basket_list_edits", sl.basket_list_edits, sl.BASKET_LIST_EDITS_SQL),
+    ("pay_arithmetic", wf.pay_arithmetic, wf.PAY_ARITHMETIC_SQL),
+    ("embedding_norms", vec.embedding_norms, vec.EMBEDDING_NORMS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", EXTRA_CASES, ids=[c[0] for c in EXTRA_CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_extra_jobs_match_reference_sql(spark, small_dir, odd_dir, name, job, sql, which):
+    table_dir = small_dir if which == "small" else odd_dir
+    assert_same(job(spark, table_dir), table_dir, sql)
