@@ -4,6 +4,7 @@ and when the stream is stopped and restarted."""
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.operators.changelog import apply_changes, partial_undo
@@ -18,7 +19,7 @@ from tests.compare import assert_same, rows_match, spark_rows
 
 def _landing(spark, df, folder, order_col, parts):
     """Split a table into ``parts`` files by arrival time so a stream sees several micro-batches."""
-    ranked = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
     for i in range(1, parts + 1):
         ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(os.path.join(folder, f"part{i:03d}"))
     return os.path.join(folder, "part*")
