@@ -1,6 +1,7 @@
 """Account balances maintained from the ledger read as a stream.
 
-Every micro-batch stores its new entries (redeliveries dropped by entry_id against all
+State is kept in 64 buckets of accounts; a micro-batch reads only the buckets of the
+accounts it carries.  Every micro-batch stores its new entries (redeliveries dropped by entry_id against all
 entries stored so far) and re-posts, per account it touches, the suffix of that
 account's history from its earliest new entry: the balance before that point comes from
 the current postings, so a late entry is posted in entry_ts order and only the entries
@@ -19,14 +20,20 @@ from tessera.sources.tables import LEDGER_SCHEMA
 from tessera.streaming.epochs import EpochStore
 
 ENTRY_SCHEMA = "entry_id bigint, account_id string, entry_ts timestamp_ntz, kind string, amount decimal(14,2), received_at timestamp_ntz"
+BUCKETS = 64
+
+
+def _bucket():
+    """State bucket of an account; redelivered copies of an entry share its account, hence its bucket."""
+    return F.pmod(F.xxhash64("account_id"), F.lit(BUCKETS)).cast("int")
 
 
 def _order():
     return F.struct("entry_ts", "entry_id")
 
 
-def current_postings(store: EpochStore, before: int | None = None) -> DataFrame:
-    posted = store.read("posted", POSTED_SCHEMA, before)
+def current_postings(store: EpochStore, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+    posted = store.read("posted", POSTED_SCHEMA, before, buckets if buckets is not None else list(range(BUCKETS)))
     latest = posted.groupBy("entry_id").agg(
         F.max_by(F.struct("account_id", "entry_ts", "accepted", "reason", "balance_cents"), F.col("epoch")).alias("p")
     )
@@ -36,21 +43,23 @@ def current_postings(store: EpochStore, before: int | None = None) -> DataFrame:
 def post_batch(store: EpochStore, accounts: DataFrame, batch: DataFrame, epoch: int) -> None:
     if store.is_committed(epoch):
         return
-    stored = store.read("entries", ENTRY_SCHEMA, before=epoch)
+    batch = batch.withColumn("bucket", _bucket())
+    touched = [r[0] for r in batch.select("bucket").distinct().collect()]
+    stored = store.read("entries", ENTRY_SCHEMA, before=epoch, buckets=touched)
     fresh = batch.dropDuplicates(["entry_id"]).join(stored.select("entry_id"), "entry_id", "left_anti")
     attempt = store.new_attempt(epoch)
-    fresh = store.write(fresh, attempt, "entries", epoch)
+    fresh = store.write(fresh, attempt, "entries", epoch, bucketed=True)
 
     cuts = fresh.groupBy("account_id").agg(F.min(_order()).alias("cut"))
-    before_cut = current_postings(store, before=epoch).join(cuts, "account_id").where(_order() < F.col("cut"))
+    before_cut = current_postings(store, before=epoch, buckets=touched).join(cuts, "account_id").where(_order() < F.col("cut"))
     start = before_cut.groupBy("account_id").agg(F.max_by(F.col("balance_cents"), _order()).alias("start_cents"))
 
-    history = stored.drop("epoch").unionByName(fresh.drop("epoch"))
+    history = stored.drop("epoch", "bucket").unionByName(fresh.drop("epoch", "bucket"))
     suffix = history.join(cuts, "account_id").where(_order() >= F.col("cut")).drop("cut")
     prepared = prepare_entries(suffix, accounts).join(start, "account_id", "left").withColumn(
         "opening_cents", F.coalesce(F.col("start_cents"), F.col("opening_cents"))
     ).drop("start_cents")
-    store.write(post_prepared(prepared), attempt, "posted", epoch)
+    store.write(post_prepared(prepared).withColumn("bucket", _bucket()), attempt, "posted", epoch, bucketed=True)
     store.commit(epoch, attempt)
 
 
