@@ -1,9 +1,9 @@
 """The employees table kept current from the change log read as a stream.
 
 Transactions are resolved per session, so a micro-batch only re-resolves the sessions it
-touches: their rows (stored so far plus new, redeliveries dropped by seq) go through
-commit and savepoint resolution, and the surviving rows replace that session's previous
-survivors.  Only the employees named by old or new survivors of those sessions are
+touches, reading only the session buckets it carries: their rows (stored so far plus
+new, redeliveries dropped by seq) go through commit and savepoint resolution, and the
+surviving rows replace that session's previous survivors.  Only the employees named by old or new survivors of those sessions are
 re-folded, from all their current survivors and their row in the base snapshot.  The
 current table is the base snapshot with each re-folded employee's latest state.
 Transactions without an end have no effect until they end.
@@ -22,6 +22,12 @@ LOG_SCHEMA = ("seq bigint, session_id bigint, op string, savepoint string, emplo
               "salary decimal(8,2), op_ts timestamp_ntz, received_at timestamp_ntz")
 SURVIVOR_SCHEMA = "seq bigint, session_id bigint, op string, employee_id bigint, salary decimal(8,2)"
 SURVIVOR_COLS = ["seq", "session_id", "op", "employee_id", "salary"]
+BUCKETS = 64
+
+
+def _bucket():
+    """State bucket of a session; redelivered copies of a row share its session, hence its bucket."""
+    return F.pmod(F.xxhash64("session_id"), F.lit(BUCKETS)).cast("int")
 
 
 def _ddl(base: DataFrame) -> str:
@@ -29,29 +35,37 @@ def _ddl(base: DataFrame) -> str:
 
 
 def current_survivors(store: EpochStore, extra_sessions: DataFrame | None = None,
-                      extra_survivors: DataFrame | None = None, before: int | None = None) -> DataFrame:
-    """Survivor rows from the latest epoch that touched each session."""
-    sessions = store.read("sessions", "session_id bigint", before)
-    survivors = store.read("survivors", SURVIVOR_SCHEMA, before)
+                      extra_survivors: DataFrame | None = None, before: int | None = None,
+                      buckets: list[int] | None = None) -> DataFrame:
+    """Survivor rows from the latest epoch that touched each session (of the given session buckets)."""
+    buckets = buckets if buckets is not None else list(range(BUCKETS))
+    sessions = store.read("sessions", "session_id bigint", before, buckets)
+    survivors = store.read("survivors", SURVIVOR_SCHEMA, before, buckets)
     if extra_sessions is not None:
         sessions = sessions.unionByName(extra_sessions)
         survivors = survivors.unionByName(extra_survivors)
     latest = sessions.groupBy("session_id").agg(F.max("epoch").alias("epoch"))
-    return survivors.join(latest, ["session_id", "epoch"], "left_semi")
+    return survivors.join(latest, ["session_id", "epoch"], "left_semi").drop("bucket")
 
 
 def apply_batch(store: EpochStore, base: DataFrame, batch: DataFrame, epoch: int) -> None:
     if store.is_committed(epoch):
         return
-    logged = store.read("log", LOG_SCHEMA, before=epoch)
+    batch = batch.withColumn("bucket", _bucket())
+    buckets = [r[0] for r in batch.select("bucket").distinct().collect()]
+    logged = store.read("log", LOG_SCHEMA, before=epoch, buckets=buckets)
     fresh = batch.dropDuplicates(["seq"]).join(logged.select("seq"), "seq", "left_anti")
     attempt = store.new_attempt(epoch)
-    fresh = store.write(fresh, attempt, "log", epoch)
-    touched = store.write(fresh.select("session_id").distinct(), attempt, "sessions", epoch)
+    fresh = store.write(fresh, attempt, "log", epoch, bucketed=True)
+    touched = store.write(fresh.select("session_id", "bucket").distinct(), attempt, "sessions", epoch, bucketed=True)
 
-    session_rows = logged.drop("epoch").unionByName(fresh.drop("epoch")).join(touched.select("session_id"), "session_id", "left_semi")
-    new_survivors = store.write(partial_undo(session_rows).select(*SURVIVOR_COLS), attempt, "survivors", epoch)
-    old_survivors = current_survivors(store, before=epoch).join(touched.select("session_id"), "session_id", "left_semi")
+    session_rows = logged.drop("epoch", "bucket").unionByName(fresh.drop("epoch", "bucket")).join(
+        touched.select("session_id"), "session_id", "left_semi"
+    )
+    new_survivors = store.write(
+        partial_undo(session_rows).select(*SURVIVOR_COLS).withColumn("bucket", _bucket()), attempt, "survivors", epoch, bucketed=True
+    )
+    old_survivors = current_survivors(store, before=epoch, buckets=buckets).join(touched.select("session_id"), "session_id", "left_semi")
     affected = new_survivors.select("employee_id").unionByName(old_survivors.select("employee_id")).where(
         F.col("employee_id").isNotNull()
     ).distinct()
