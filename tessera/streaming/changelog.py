@@ -4,7 +4,9 @@ Transactions are resolved per session, so a micro-batch only re-resolves the ses
 touches, reading only the session buckets it carries: their rows (stored so far plus
 new, redeliveries dropped by seq) go through commit and savepoint resolution, and the
 surviving rows replace that session's previous survivors.  Only the employees named by old or new survivors of those sessions are
-re-folded, from all their current survivors and their row in the base snapshot.  The
+re-folded, from all their current survivors (a copy of the survivors keyed by employee
+bucket, each row current when its session's latest touch is its epoch) and their row in
+the base snapshot.  The
 current table is the base snapshot with each re-folded employee's latest state.
 Transactions without an end have no effect until they end.
 """
@@ -25,9 +27,14 @@ SURVIVOR_COLS = ["seq", "session_id", "op", "employee_id", "salary"]
 BUCKETS = 64
 
 
-def _bucket():
-    """State bucket of a session; redelivered copies of a row share its session, hence its bucket."""
-    return F.pmod(F.xxhash64("session_id"), F.lit(BUCKETS)).cast("int")
+def _bucket(column: str = "session_id"):
+    """State bucket of a session (redelivered copies of a row share its session, hence its
+    bucket) or of an employee."""
+    return F.pmod(F.xxhash64(column), F.lit(BUCKETS)).cast("int")
+
+
+def _buckets_of(df: DataFrame, column: str) -> list[int]:
+    return [r[0] for r in df.select(_bucket(column).alias("b")).distinct().collect()]
 
 
 def _ddl(base: DataFrame) -> str:
@@ -70,7 +77,21 @@ def apply_batch(store: EpochStore, base: DataFrame, batch: DataFrame, epoch: int
         F.col("employee_id").isNotNull()
     ).distinct()
 
-    survivors_now = current_survivors(store, touched, new_survivors, before=epoch).join(affected, "employee_id", "left_semi")
+    store.write(new_survivors.drop("bucket", "epoch").withColumn("bucket", _bucket("employee_id")),
+                attempt, "survivors_by_employee", epoch, bucketed=True)
+    emp_buckets = _buckets_of(affected, "employee_id")
+    candidates = (
+        store.read("survivors_by_employee", SURVIVOR_SCHEMA, before=epoch, buckets=emp_buckets)
+        .unionByName(new_survivors.drop("bucket").withColumn("bucket", _bucket("employee_id")))
+        .join(affected, "employee_id", "left_semi")
+    )
+    session_buckets = _buckets_of(candidates, "session_id")
+    latest = (
+        store.read("sessions", "session_id bigint", before=epoch, buckets=session_buckets)
+        .unionByName(touched)
+        .groupBy("session_id").agg(F.max("epoch").alias("epoch"))
+    )
+    survivors_now = candidates.join(latest, ["session_id", "epoch"], "left_semi").drop("bucket")
     base_rows = base.join(affected, "employee_id", "left_semi")
     folded = apply_changes(base_rows, survivors_now.drop("epoch")).withColumn("present", F.lit(True))
     states = affected.join(folded, "employee_id", "left").select(
