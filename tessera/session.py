@@ -2,8 +2,7 @@
 
 Jobs that write tables or cut lineage need a folder every executor can reach.  The
 cluster names it in ``spark.checkpoint.dir``; when that is unset (a laptop, a test run)
-a folder under the SQL warehouse directory is used and registered as the checkpoint
-directory, so ``DataFrame.checkpoint()`` works everywhere.
+a folder under the SQL warehouse directory is used.
 """
 
 from __future__ import annotations
@@ -33,20 +32,12 @@ def build_session(master: str | None = None, app_name: str = "tessera", conf: di
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs, read from the session."""
+    """The shared folder for stage tables and job outputs, read from the session:
+    ``spark.checkpoint.dir`` when set, else a folder under the SQL warehouse directory."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        root = configured
-    else:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current.rstrip("/")
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_tessera"
-    root = root.rstrip("/")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root + "/checkpoints")
-    return root
+        return configured.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tessera"
 
 
 def new_output_dir(spark: SparkSession, purpose: str) -> str:
