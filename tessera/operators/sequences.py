@@ -19,7 +19,6 @@ The order given must be total within a key (end it with a unique column).
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ def order_struct(order: list[str]) -> Column:
 def order_position(c: Column, dtype: str) -> Column:
     """A number that never decreases when ``c`` increases (microseconds for timestamps)."""
     if dtype.startswith("timestamp"):
-        epoch = F.lit(dt.datetime(1970, 1, 1)).cast(dtype)
+        epoch = F.lit("1970-01-01 00:00:00").cast(dtype)
         return F.timestamp_diff("MICROSECOND", epoch, c).cast("double")
     if dtype == "date":
         return F.unix_date(c).cast("double")

@@ -4,8 +4,6 @@ best-paid department and departments with a wide pay spread."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -3,8 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from tessera.functions.access import decision
 from tessera.functions.text import format_phone
 from tessera.operators.changelog import apply_changes, partial_undo

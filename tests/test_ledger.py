@@ -5,7 +5,6 @@ import random
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators.ledger import post_prepared, prepare_entries
 from tessera.sources.tables import LEDGER_SCHEMA
