@@ -12,10 +12,12 @@ an overdraft can occur, from that entry on.  Amounts travel as integer cents, so
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ from tessera.functions.text import trim_ws
 from tessera.operators.sequences import order_position
 from tessera.session import cut_lineage
 
+# The poster runs in Python workers; shipping this module's functions by value means
+# executors need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 KNOWN_KINDS = ("deposit", "withdraw")
 
 POSTED_SCHEMA = "entry_id bigint, account_id string, entry_ts timestamp_ntz, accepted boolean, reason string, balance_cents bigint"
