@@ -17,10 +17,12 @@ DEFAULT_ROLE = "viewer"
 
 
 def effective_role(role: Column | str) -> Column:
+    """Role trimmed and lower-cased; NULL means viewer."""
     return F.coalesce(F.lower(trim_ws(col_of(role))), F.lit(DEFAULT_ROLE))
 
 
 def normalised_action(action: Column | str) -> Column:
+    """Action trimmed and lower-cased; NULL stays NULL."""
     return F.lower(trim_ws(col_of(action)))
 
 
@@ -33,4 +35,5 @@ def is_allowed(role: Column | str, action: Column | str, permissions: dict | Non
 
 
 def decision(role: Column | str, action: Column | str, permissions: dict | None = None) -> Column:
+    """'ALLOWED' when the role may perform the action, else 'DENIED'."""
     return F.when(is_allowed(role, action, permissions), F.lit("ALLOWED")).otherwise(F.lit("DENIED"))

@@ -17,6 +17,7 @@ def round_half_even(c: Column, places: int = 2) -> Column:
 
 
 def as_money(c: Column, precision: int, scale: int = 2) -> Column:
+    """Cast to a decimal of the given precision and scale."""
     return c.cast(f"decimal({precision},{scale})")
 
 

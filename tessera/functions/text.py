@@ -15,6 +15,7 @@ NON_WS_RUN = "[^ \\t\\n\\r\\f\\x0B]+"
 
 
 def col_of(c: Column | str) -> Column:
+    """A Column for a column name, or the Column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

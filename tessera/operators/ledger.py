@@ -244,6 +244,7 @@ def post_prepared(prepared: DataFrame, partitions: int | None = None, rows_per_c
 
 
 def cents_to_money(c, precision: int = 20):
+    """Integer cents column as a decimal amount with two places."""
     return (F.col(c).cast(f"decimal({precision},0)") / F.lit(100)).cast(f"decimal({precision},2)")
 
 

@@ -17,18 +17,24 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class RowRule:
+    """A rule violated by rows where ``violates`` is true (NULL passes)."""
+
     name: str
     violates: Column
 
 
 @dataclass(frozen=True)
 class UniqueRule:
+    """Rows whose key occurs more than once violate it; all-NULL keys are ignored."""
+
     name: str
     columns: tuple[str, ...]
 
 
 @dataclass(frozen=True)
 class ForeignKeyRule:
+    """Rows whose non-NULL ``column`` is missing from ``parent.parent_column`` violate it."""
+
     name: str
     column: str
     parent: DataFrame

@@ -30,6 +30,7 @@ def backfill_column(df: DataFrame, name: str, expr: Column, dtype: str) -> DataF
 
 
 def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
+    """Rename a column, keeping its type, position and values."""
     return df.withColumnRenamed(old, new)
 
 
@@ -39,6 +40,7 @@ def retype_column(df: DataFrame, name: str, dtype: str) -> DataFrame:
 
 
 def drop_columns(df: DataFrame, *names: str) -> DataFrame:
+    """Drop columns, keeping every row."""
     return df.drop(*names)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 
 def order_struct(order: list[str]) -> Column:
+    """Struct of the ordering columns, comparable field by field."""
     return F.struct(*[F.col(c) for c in order])
 
 

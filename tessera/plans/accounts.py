@@ -45,6 +45,7 @@ MIN_ANNUAL_INCOME = 50000
 
 
 def loan_decisions_of(accounts: DataFrame) -> DataFrame:
+    """Loan decision per account: the first failing rule or approval."""
     s, i = F.col("credit_score"), F.col("annual_income")
     decision = (
         F.when(s.isNull() | i.isNull(), "Incomplete")

@@ -120,6 +120,7 @@ def department_stats(employees: DataFrame) -> DataFrame:
 
 
 def department_headcount_of(employees: DataFrame, departments: DataFrame) -> DataFrame:
+    """Headcount and pay statistics per department, empty departments with zero counts."""
     stats = department_stats(employees)
     return departments.join(stats, "department_id", "left").select(
         "department_id",
@@ -753,6 +754,7 @@ JOB_TITLES = {
 
 
 def job_titles_of(employees: DataFrame) -> DataFrame:
+    """Job title per employee from the normalised job code."""
     return employees.select("employee_id", "job_id", recode(F.upper(trim_ws("job_id")), JOB_TITLES, "Other").alias("job_title"))
 
 
@@ -779,6 +781,7 @@ TAX_BRACKETS = [(10000, "20%"), (5000, "15%")]
 
 
 def pay_bands_of(employees: DataFrame) -> DataFrame:
+    """Salary band and tax bracket per employee; NULL salary falls to the last branch."""
     s = F.col("salary")
     return employees.select(
         "employee_id", "salary",
@@ -828,6 +831,7 @@ FROM employees
 
 
 def payroll_bonus_of(employees: DataFrame, pct: int = 10) -> DataFrame:
+    """Percentage bonus (half-even cents) and new total per employee."""
     bonus = round_half_even(F.col("salary") * F.lit(pct) / F.lit(100), 2).cast("decimal(10,2)")
     return employees.select("employee_id", "salary", bonus.alias("bonus"),
                             (F.col("salary") + bonus).cast("decimal(10,2)").alias("new_total"))

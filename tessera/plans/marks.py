@@ -42,6 +42,7 @@ GRADE_SCALE = [(90, "A"), (80, "B"), (70, "C"), (60, "D")]
 
 
 def grade_scores_of(marks: DataFrame) -> DataFrame:
+    """Letter grade per mark row; 'invalid' outside 0-100, NULL for a NULL mark."""
     m = F.col("mark")
     grade = F.when(m.isNull(), F.lit(None).cast("string")).when((m < 0) | (m > 100), F.lit("invalid")).otherwise(
         band(m, GRADE_SCALE, "F")

@@ -17,6 +17,7 @@ def _emp(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_names_of(employees: DataFrame) -> DataFrame:
+    """Cleaned first and last names and the full name per employee."""
     first, last = clean_name("first_name"), clean_name("last_name")
     return employees.select("employee_id", first.alias("first_name"), last.alias("last_name"),
                             join_names(first, last).alias("full_name"))
@@ -96,6 +97,7 @@ FROM employees
 
 
 def salary_expense_of(employees: DataFrame) -> DataFrame:
+    """Current and revised salary totals and their difference (0 when empty)."""
     revised = revise_salaries(employees)
     sums = revised.agg(F.sum("salary").alias("c"), F.sum("revised_salary").alias("r"))
     cur = F.coalesce(F.col("c"), F.lit(0)).cast("decimal(20,2)")

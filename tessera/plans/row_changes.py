@@ -129,6 +129,7 @@ FROM employees e, c
 # -- DELETE ------------------------------------------------------------------
 
 def delete_orphans_of(employees: DataFrame, departments: DataFrame) -> DataFrame:
+    """Employees left after removing those whose department is not on file."""
     kept = rowchange.delete_orphans(employees, "department_id", departments, "department_id")
     return kept.select("employee_id", "department_id", "salary")
 
@@ -145,6 +146,7 @@ WHERE NOT (department_id IS NOT NULL AND department_id NOT IN (SELECT department
 
 
 def delete_top_earners_of(employees: DataFrame, n: int = 5) -> DataFrame:
+    """Employees left after removing the ``n`` best paid."""
     kept = rowchange.delete_top_n(
         employees, "employee_id", [F.col("salary").desc_nulls_last(), F.col("employee_id").asc()], n
     )

@@ -67,6 +67,7 @@ DECLARED = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -56,6 +56,7 @@ def current_survivors(store: EpochStore, extra_sessions: DataFrame | None = None
 
 
 def apply_batch(store: EpochStore, base: DataFrame, batch: DataFrame, epoch: int) -> None:
+    """Handle one micro-batch of change-log rows (skipped when already committed)."""
     if store.is_committed(epoch):
         return
     batch = batch.withColumn("bucket", _bucket())
@@ -102,6 +103,7 @@ def apply_batch(store: EpochStore, base: DataFrame, batch: DataFrame, epoch: int
 
 
 def current_table(store: EpochStore, base: DataFrame) -> DataFrame:
+    """The base snapshot with every re-folded employee's latest state."""
     states = store.read("table", _ddl(base) + ", present boolean")
     latest = states.groupBy("employee_id").agg(F.max_by(F.struct(*base.columns, "present"), F.col("epoch")).alias("s"))
     changed = latest.select("s.*")

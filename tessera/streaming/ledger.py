@@ -33,6 +33,7 @@ def _order():
 
 
 def current_postings(store: EpochStore, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+    """The latest posting of every stored entry (optionally only some buckets)."""
     posted = store.read("posted", POSTED_SCHEMA, before, buckets if buckets is not None else list(range(BUCKETS)))
     latest = posted.groupBy("entry_id").agg(
         F.max_by(F.struct("account_id", "entry_ts", "accepted", "reason", "balance_cents"), F.col("epoch")).alias("p")
@@ -41,6 +42,7 @@ def current_postings(store: EpochStore, before: int | None = None, buckets: list
 
 
 def post_batch(store: EpochStore, accounts: DataFrame, batch: DataFrame, epoch: int) -> None:
+    """Handle one micro-batch of ledger entries (skipped when already committed)."""
     if store.is_committed(epoch):
         return
     batch = batch.withColumn("bucket", _bucket())

@@ -18,6 +18,7 @@ COUNTS_SCHEMA = "username string, allowed bigint, denied bigint, last_request_at
 
 
 def store_counts(store: EpochStore, batch: DataFrame, epoch: int) -> None:
+    """Store one micro-batch of updated per-user counts (skipped when already committed)."""
     if store.is_committed(epoch):
         return
     attempt = store.new_attempt(epoch)
@@ -26,6 +27,7 @@ def store_counts(store: EpochStore, batch: DataFrame, epoch: int) -> None:
 
 
 def current_counts(store: EpochStore) -> DataFrame:
+    """The latest counts of every user."""
     emitted = store.read("counts", COUNTS_SCHEMA)
     latest = emitted.groupBy("username").agg(
         F.max_by(F.struct("allowed", "denied", "last_request_at"), F.col("epoch")).alias("c")
@@ -35,6 +37,7 @@ def current_counts(store: EpochStore) -> DataFrame:
 
 def run_request_audit_stream(spark: SparkSession, source: str, work_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read access requests from ``source`` as a stream until caught up; return the counts per user."""
     store = EpochStore(spark, f"{work_dir}/state")
     reader = spark.readStream.schema(ACCESS_REQUESTS_SCHEMA)
     if max_files_per_trigger:
