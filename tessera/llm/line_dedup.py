@@ -52,7 +52,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("_cut_id"), F.col("text_hash").alias("_cut_hash"),
         F.array_distinct(F.flatten(F.transform("starts", lambda i: F.sequence(i, i + WINDOW - 1)))).alias("_cut")))
     same = F.col("doc_id").eqNullSafe(F.col("_cut_id")) & (F.xxhash64("text") == F.col("_cut_hash"))
-    joined = docs.join(found, same, "left").withColumn("_lines", F.split("text", "\n"))
+    # The table of cuts grows with the corpus, so the join is by shuffle at every size.
+    joined = docs.join(found.hint("merge"), same, "left").withColumn("_lines", F.split("text", "\n"))
     stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_cut"))
     rest = F.array_join(F.transform(stay, lambda i: F.get(F.col("_lines"), i)), "\n")
     return joined.withColumns({

@@ -97,4 +97,5 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -
                        .select(F.xxhash64("doc_id", "text_hash").alias("_row_key"), F.col("text_hash").alias("_row_hash")).distinct())
     keyed = docs.withColumn("_row_hash", F.xxhash64("text")).withColumn("_row_key", F.xxhash64("doc_id", "_row_hash"))
     both = ["_row_key", "_row_hash"]
-    return keyed.join(kept, both, "left_semi").dropDuplicates(both).drop(*both)
+    # The kept keys grow with the corpus, so the join is by shuffle at every size.
+    return keyed.join(kept.hint("merge"), both, "left_semi").dropDuplicates(both).drop(*both)
