@@ -21,7 +21,7 @@ def col_of(c: Column | str) -> Column:
 
 def trim_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(col_of(c), f"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return F.regexp_replace(col_of(c), f"^{WS_CLASS}+|{WS_CLASS}+\\z", "")
 
 
 def collapse_ws(c: Column | str) -> Column:

@@ -32,6 +32,27 @@ def delete_where(df: DataFrame, pred: Column) -> DataFrame:
     return df.where(~_is_true(pred))
 
 
+def fill_null(df: DataFrame, column: str, value) -> DataFrame:
+    """``UPDATE df SET column = value WHERE column IS NULL``."""
+    return update_where(df, F.col(column).isNull(), {column: F.lit(value)})
+
+
+def update_from_lookup(df: DataFrame, pred: Column, key: str, lookup: DataFrame, columns: list[str]) -> DataFrame:
+    """Copy ``columns`` from the row of ``lookup`` with the same ``key`` to the rows that ``pred`` selects.
+
+    They become NULL where ``lookup`` has no such row; its keys must be unique.
+    """
+    found = lookup.select(F.col(key).alias("_key"), F.struct(*columns).alias("_found"))
+    joined = df.join(found, F.col(key) == F.col("_key"), "left")
+    return update_where(joined, pred, {c: F.col("_found")[c] for c in columns}).select(*df.columns)
+
+
+def at_extreme(df: DataFrame, column: str, highest: bool) -> Column:
+    """True for all rows tied at the highest or lowest value of ``column``, never for NULL."""
+    extreme = df.agg((F.max if highest else F.min)(column)).scalar()
+    return _is_true(F.col(column) == extreme)
+
+
 def delete_orphans(df: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Remove rows whose non-NULL ``key`` is absent from ``parent``; NULL keys stay.
 

@@ -2,9 +2,8 @@
 
 ``changelog_apply`` writes the next employees snapshot with a small commit protocol:
 the snapshot goes to a fresh folder, and only after it is complete a state record
-(highest seq read, highest seq applied, snapshot folder) is appended under
-``<out>/_state``.  A rerun that finds a state covering the whole log returns that
-snapshot; a run stopped before its state record leaves only an unreferenced folder, and
+(digest of the input, highest seq applied, snapshot folder) is appended under
+``<out>/_state``.  A rerun that finds a state of the same input returns that snapshot; a run stopped before its state record leaves only an unreferenced folder, and
 the rerun rebuilds from the original snapshot, so no change is ever applied twice.
 """
 
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import changelog as CL
-from tessera.session import new_output_dir, write_parquet
+from tessera.session import new_output_dir, work_dir, write_parquet
 from tessera.sources.tables import read_table
 
 OUT_COLS = ["seq", "session_id", "op", "employee_id", "salary"]
@@ -62,34 +61,44 @@ WHERE d.op IN ('INSERT', 'UPDATE', 'DELETE')
 """
 
 
+STATE = "log_state string, applied_high_seq long, snapshot string"
+
+
 def _read_states(spark: SparkSession, out_dir: str) -> DataFrame | None:
     try:
-        return spark.read.schema("log_high_seq long, applied_high_seq long, snapshot string").json(f"{out_dir}/_state")
+        return spark.read.schema(STATE).json(f"{out_dir}/_state")
     except AnalysisException:
         return None
 
 
+def log_state(*tables: DataFrame) -> str:
+    """A digest of the rows of the tables; a late row changes it whatever its ``seq``, order doesn't."""
+    sums = (t.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*t.columns)), F.sum(F.hash(*t.columns).cast("long"))).first() for t in tables)
+    return ";".join(",".join(map(str, row)) for row in sums)
+
+
 def apply_log_to_snapshot(spark: SparkSession, base: DataFrame, log: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``base`` with the surviving changes of ``log`` applied under ``out_dir``; resumable."""
-    log_high = log.agg(F.max("seq")).first()[0]
+    """Write ``base`` with the surviving changes of ``log`` applied under ``out_dir``; resumable.
+
+    A finished snapshot is returned as it is when neither ``base`` nor the log has changed
+    since; otherwise the whole log is replayed on ``base``, so late rows take their place.
+    """
+    state = log_state(base, log)
     states = _read_states(spark, out_dir)
-    if states is not None and log_high is not None:
-        done = states.where(F.col("log_high_seq") >= log_high).orderBy(F.col("log_high_seq").desc()).limit(1).collect()
-        if done:
-            return spark.read.parquet(done[0]["snapshot"])
+    done = [] if states is None else states.where(F.col("log_state") == state).limit(1).collect()
+    if done:
+        return spark.read.parquet(done[0]["snapshot"])
     survivors = CL.partial_undo(log)
     applied_high = survivors.agg(F.max("seq")).first()[0]
-    snapshot_dir = f"{out_dir}/snapshot/seq={log_high}/attempt={uuid.uuid4().hex}"
+    snapshot_dir = f"{out_dir}/snapshot/{uuid.uuid4().hex}"
     stored = write_parquet(CL.apply_changes(base, survivors), snapshot_dir)
-    spark.createDataFrame(
-        [(log_high, applied_high, snapshot_dir)], "log_high_seq long, applied_high_seq long, snapshot string"
-    ).coalesce(1).write.mode("append").json(f"{out_dir}/_state")
+    spark.createDataFrame([(state, applied_high, snapshot_dir)], STATE).coalesce(1).write.mode("append").json(f"{out_dir}/_state")
     return stored
 
 
 def changelog_apply(spark, root):
     """Replay the surviving change log onto the employees snapshot and write the next snapshot."""
-    out = new_output_dir(spark, "changelog_apply")
+    out = work_dir(spark, "changelog_apply")
     return apply_log_to_snapshot(spark, read_table(spark, root, "employees"), _log(spark, root), out)
 
 

@@ -101,3 +101,28 @@ SELECT student_id, count(mark) FILTER (WHERE stops = 0) AS n_before,
        coalesce(CAST(sum(mark) FILTER (WHERE stops = 0) AS DOUBLE) / count(mark) FILTER (WHERE stops = 0), 0.0) AS mean_before
 FROM o GROUP BY student_id
 """
+
+
+def marks_geometric_mean_of(marks: DataFrame) -> DataFrame:
+    """Per student the product of the valid marks and their geometric mean.
+
+    Logarithms are summed, so the mean stays right where the product is beyond a double.
+    """
+    valid = marks.dropDuplicates().where(F.col("mark").between(0, 100))
+    return valid.groupBy("student_id").agg(
+        F.count(F.lit(1)).alias("n_marks"),
+        F.product(F.col("mark").cast("double")).alias("product"),
+        F.when(F.min("mark") == 0, F.lit(0.0)).otherwise(F.exp(F.avg(F.ln("mark")))).alias("geometric_mean"),
+    ).withColumn("product", F.when(F.col("geometric_mean") == 0, F.lit(0.0)).otherwise(F.col("product")))
+
+
+def marks_geometric_mean(spark, root):
+    """Product and geometric mean of every student's marks."""
+    return marks_geometric_mean_of(read_table(spark, root, "marks"))
+
+
+MARKS_GEOMETRIC_MEAN_SQL = """
+SELECT student_id, count(*) AS n_marks, product(mark) AS product,
+       CASE WHEN min(mark) = 0 THEN 0.0 ELSE pow(2, avg(log2(greatest(mark, 1)))) END AS geometric_mean
+FROM (SELECT DISTINCT * FROM marks) m WHERE mark BETWEEN 0 AND 100 GROUP BY student_id
+"""

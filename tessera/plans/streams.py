@@ -1,9 +1,11 @@
-"""Registered streaming jobs: each reads its table as a stream until caught up, in a fresh
-work folder under the shared root, and returns the resulting table."""
+"""Streaming jobs: each reads its table as a stream until caught up and returns the result.
+
+A job keeps its checkpoint and tables in the folder that ``session.work_dir`` names, so with
+``spark.tessera.workDir`` set it goes on where the last run ended."""
 
 from __future__ import annotations
 
-from tessera.session import new_output_dir
+from tessera.session import work_dir
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming.changelog import run_changelog_stream
 from tessera.streaming.ledger import run_ledger_stream
@@ -17,19 +19,19 @@ def stream_source(root: str, name: str) -> str:
 
 def ledger_stream_balances(spark, root):
     """Account balances maintained from the ledger read as a stream."""
-    work = new_output_dir(spark, "ledger_stream_balances")
+    work = work_dir(spark, "ledger_stream_balances")
     return run_ledger_stream(spark, stream_source(root, "ledger_entries"), read_table(spark, root, "accounts"), work)
 
 
 def changelog_stream_apply(spark, root):
     """The employees table kept current from the change log read as a stream."""
-    work = new_output_dir(spark, "changelog_stream_apply")
+    work = work_dir(spark, "changelog_stream_apply")
     return run_changelog_stream(spark, stream_source(root, "emp_changes"), read_table(spark, root, "employees"), work)
 
 
 def request_audit_stream(spark, root):
     """Allowed and denied request counts per user, maintained from a stream."""
-    work = new_output_dir(spark, "request_audit_stream")
+    work = work_dir(spark, "request_audit_stream")
     return run_request_audit_stream(spark, stream_source(root, "access_requests"), work)
 
 

@@ -201,3 +201,27 @@ SELECT employee_id, CAST(round_even(salary / 12, 2) AS DECIMAL(10,2)) AS monthly
        performance_score * 2 AS score_doubled, CAST(floor(performance_score / 2) AS INTEGER) AS score_halved
 FROM employees
 """
+
+
+def employee_text_search(spark, root):
+    """Employees found by a prefix, a suffix, a substring or a letter at a fixed place."""
+    tests = {
+        "ends_n": F.col("last_name").endswith("n"),
+        "has_clerk": F.col("job_id").contains("CLERK"),
+        "second_a": F.col("first_name").like("_a%"),
+        "starts_j": F.col("first_name").startswith("J"),
+    }
+    matched = F.array_compact(F.array(*(F.when(met, F.lit(name)) for name, met in tests.items())))
+    staff = read_table(spark, root, "employees").select("employee_id", "first_name", "last_name", "job_id", matched.alias("matched"))
+    return staff.where(F.size("matched") > 0)
+
+
+EMPLOYEE_TEXT_SEARCH_SQL = """
+SELECT employee_id, any_value(first_name) AS first_name, any_value(last_name) AS last_name, any_value(job_id) AS job_id,
+       list(test ORDER BY test) AS matched
+FROM (SELECT *, 'starts_j' AS test FROM employees WHERE left(first_name, 1) = 'J'
+      UNION ALL SELECT *, 'second_a' FROM employees WHERE substr(first_name, 2, 1) = 'a'
+      UNION ALL SELECT *, 'ends_n' FROM employees WHERE right(last_name, 1) = 'n'
+      UNION ALL SELECT *, 'has_clerk' FROM employees WHERE strpos(job_id, 'CLERK') > 0) t
+GROUP BY employee_id
+"""

@@ -33,11 +33,23 @@ def build_session(master: str | None = None, app_name: str = "tessera", conf: di
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for stage tables and job outputs, read from the session:
-    ``spark.checkpoint.dir`` when set, else a folder under the SQL warehouse directory."""
+    ``spark.checkpoint.dir`` when set, else a folder under the SQL warehouse directory.
+
+    On a cluster the warehouse must not be a folder of one machine's disk."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tessera"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not spark.conf.get("spark.master", "local").startswith("local") and (warehouse.startswith("file:") or "://" not in warehouse):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share: the SQL warehouse is on a local disk")
+    return warehouse + "/_tessera"
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """The folder in which a job that can resume keeps its state: ``<spark.tessera.workDir>/<purpose>``,
+    so that the next run finds it, or a fresh folder when the setting is absent."""
+    configured = spark.conf.get("spark.tessera.workDir", None)
+    return f"{configured.rstrip('/')}/{purpose}" if configured else new_output_dir(spark, purpose)
 
 
 def new_output_dir(spark: SparkSession, purpose: str) -> str:

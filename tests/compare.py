@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "embeddings",
-    "employees", "departments", "emp_changes", "grant_log", "access_requests", "accounts",
+    "employees", "employees_backup", "departments", "emp_changes", "grant_log", "access_requests", "accounts",
     "ledger_entries", "products", "invoice_lines", "marks", "intake_forms",
 ]
 

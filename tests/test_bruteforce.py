@@ -13,6 +13,7 @@ from tessera.operators.sequences import running_sums
 from tessera.plans import accounts as acct
 from tessera.plans import changelog as clg
 from tessera.plans import hierarchy, notes_text, people
+from tessera.session import write_parquet
 from tessera.sources.tables import read_table
 from tests.compare import spark_rows
 
@@ -81,6 +82,14 @@ def test_changelog_apply_is_idempotent_and_resumable(spark, small_dir, scratch):
     second = clg.apply_log_to_snapshot(spark, base, log, out)
     assert Counter(spark_rows(first)[1]) == Counter(spark_rows(second)[1])
     assert spark.read.json(out + "/_state").count() == 1
+    # A row that arrives late, with an old seq, is applied by the next run.
+    held = log.where("op = 'UPDATE' AND employee_id IS NOT NULL").join(base, "employee_id", "left_semi").agg(F.min("seq")).first()[0]
+    late = scratch + "/apply_late"
+    clg.apply_log_to_snapshot(spark, base, log.where(F.col("seq") != held), late)
+    assert Counter(spark_rows(clg.apply_log_to_snapshot(spark, base, log, late))[1]) == Counter(spark_rows(first)[1])
+    # A run that ended before its state record is repeated in full.
+    write_parquet(base, scratch + "/apply_stopped/snapshot/unfinished")
+    assert Counter(spark_rows(clg.apply_log_to_snapshot(spark, base, log, scratch + "/apply_stopped"))[1]) == Counter(spark_rows(first)[1])
     # Applying the same surviving changes twice from the original snapshot gives the same table.
     surv = partial_undo(log)
     assert Counter(spark_rows(apply_changes(base, surv))[1]) == Counter(spark_rows(first)[1])

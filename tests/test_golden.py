@@ -120,7 +120,7 @@ def test_date_parse_filter_example(spark):
     assert got == [0, 3, 5, 8]
 
 
-PERFORMANCE = [  # made-up staff: (id, department id, salary, score)
+PERFORMANCE = [  # a worked example: (id, department id, salary, score)
     (101, 60, 60000, 88), (102, 40, 45000, 72), (103, 60, 75000, 94), (104, 100, 55000, 81), (105, 60, 40000, 65),
 ]
 

@@ -224,9 +224,17 @@ def test_workforce_matches_reference_sql(spark, small_dir, odd_dir, name, job, s
     table_dir = small_dir if which == "small" else odd_dir
     assert_same(job(spark, table_dir), table_dir, sql)
 
+from tessera.plans import marks as mk
+from tessera.plans import snapshots as snap
 from tessera.plans import vectors as vec
 
 EXTRA_CASES = [
+    ("backup_corrections", snap.backup_corrections, snap.BACKUP_CORRECTIONS_SQL),
+    ("department_transfers", snap.department_transfers, snap.DEPARTMENT_TRANSFERS_SQL),
+    ("snapshot_differences", snap.snapshot_differences, snap.SNAPSHOT_DIFFERENCES_SQL),
+    ("employee_text_search", wf.employee_text_search, wf.EMPLOYEE_TEXT_SEARCH_SQL),
+    ("marks_geometric_mean", mk.marks_geometric_mean, mk.MARKS_GEOMETRIC_MEAN_SQL),
+    ("invoice_price_ranges", sl.invoice_price_ranges, sl.INVOICE_PRICE_RANGES_SQL),
     ("basket_list_edits", sl.basket_list_edits, sl.BASKET_LIST_EDITS_SQL),
     ("pay_arithmetic", wf.pay_arithmetic, wf.PAY_ARITHMETIC_SQL),
     ("embedding_norms", vec.embedding_norms, vec.EMBEDDING_NORMS_SQL),

@@ -50,10 +50,10 @@ def test_intake_ingest_quarantines_invalid_payloads_unchanged(spark, odd_dir, sc
     out = _new(scratch, "ingest")
     typed = intake.intake_ingest(spark, odd_dir, out)
     forms = read_table(spark, odd_dir, "intake_forms")
-    quarantine = spark.read.parquet(out + "/quarantine")
-    invalid = forms.where(~J.is_object("payload"))
-    assert sorted(quarantine.collect()) == sorted(invalid.collect())
-    assert spark.read.parquet(out + "/typed").count() == typed.where("is_valid").count() == forms.count() - invalid.count()
+    invalid = forms.where(J.parse_object("payload").isNull())
+    stored = spark.read.parquet(out + "/forms/is_valid=false")
+    assert sorted(stored.select("form_id", "payload").collect()) == sorted(invalid.select("form_id", "payload").collect())
+    assert spark.read.parquet(out + "/forms/is_valid=true").count() == typed.where("is_valid").count() == forms.count() - invalid.count()
 
 
 def test_delete_set_null_writes_reduced_departments(spark, odd_dir, scratch):
