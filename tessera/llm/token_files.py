@@ -33,7 +33,7 @@ from tessera.session import cut_lineage
 
 NO_ID = -(1 << 63)
 #: Text bytes per file: large files keep a tokenizer's words cached for longer.
-FILE_BYTES = 128 << 20
+FILE_BYTES = 64 << 20
 CACHED_WORDS = 1_000_000
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
