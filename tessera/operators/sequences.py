@@ -4,10 +4,9 @@ A window ``PARTITION BY key ORDER BY ...`` sorts every key's rows inside one tas
 key holding a third of the data would become a third of the job on one core.  These
 helpers avoid that:
 
-* ``running_sums`` measures the largest key first; a key too large for one task is cut
-  into contiguous chunks of its order range (a segmented prefix sum), so a hot key is
-  split across many tasks; each (key, chunk) computes local running sums, a small
-  per-(key, chunk) total table supplies each chunk's offset, and a join adds it back.
+* ``running_sums`` and ``latest_before`` cut the whole order into ranges; each (key, range)
+  is worked out in its own task, and a small table of totals per (key, range) supplies what
+  the key's earlier ranges add.
 * ``first_in_order`` / ``position_of`` answer "which is the first row that ..." and
   "how many rows come before it" with grouped aggregates over an ordering struct, which
   combine partially on the map side.
@@ -19,10 +18,11 @@ The order given must be total within a key (end it with a unique column).
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 
 def order_struct(order: list[str]) -> Column:
     """Struct of the ordering columns, comparable field by field."""
@@ -39,58 +39,55 @@ def order_position(c: Column, dtype: str) -> Column:
     return c.cast("double")
 
 
+def _in_chunks(df: DataFrame, by: str, rows_per_chunk: int) -> DataFrame:
+    """``df`` stored, with ``_chunk``: equal ranges of column ``by``, of about ``rows_per_chunk`` rows each.
+
+    The ranges are the same for all keys, so no key, however large, has more rows in a chunk
+    than the chunk holds, and no per-key sizes are needed to deal the rows out.
+    """
+    stored = cut_lineage(df.withColumn("_pos", order_position(F.col(by), dict(df.dtypes)[by])))
+    n, low, high = stored.agg(F.count(F.lit(1)), F.min("_pos"), F.max("_pos")).first()
+    width = ((high or 0.0) - (low or 0.0)) / max(1, -(-n // rows_per_chunk)) or 1.0
+    place = F.floor((F.col("_pos") - F.lit(low or 0.0)) / F.lit(width)).cast("long")
+    return stored.withColumn("_chunk", F.coalesce(place, F.lit(-1).cast("long"))).drop("_pos")
+
+
+def _with_earlier_chunks(rows: DataFrame, keys: list[str], totals: dict[str, Column], combine) -> DataFrame:
+    """Add to every row the ``totals`` of its key's earlier chunks, merged by the aggregate ``combine``."""
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(*keys, "_chunk").agg(*[total.alias(name) for name, total in totals.items()]).select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate([*keys, "_chunk"])],
+        *[combine(name).over(earlier).alias(name) for name in totals])
+    same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate([*keys, "_chunk"])]
+    return rows.join(before, same).drop(*[f"_key{i}" for i in range(len(same))])
+
+
 def running_sums(df: DataFrame, keys: list[str], order: list[str], values: dict[str, Column],
                  inclusive: bool = True, rows_per_chunk: int = 2_000_000) -> DataFrame:
     """Add one running-sum column per entry of ``values`` (NULL counts as 0), per key in order.
 
-    One small aggregate job first measures the largest key.  When no key has more than
-    ``rows_per_chunk`` rows, a plain window per key is used.  Otherwise a key is cut into
-    contiguous chunks of its first order column's range (chunk ids are a pure function
-    of the row and its key's count, min and max, so retried or re-read stages agree);
-    each (key, chunk) computes local running sums in its own task and the totals of the
-    key's earlier chunks are added back through a small (key, chunk) table.
-    ``inclusive`` includes the row's own value.  The first order column must be numeric,
-    a date or a timestamp.
+    Every (key, chunk) sums its own rows, and the totals of the key's earlier chunks are
+    added.  ``inclusive`` includes the row's own value.  The first order column must be
+    numeric, a date or a timestamp.
     """
-    names = list(values)
-    pos = order_position(F.col(order[0]), dict(df.dtypes)[order[0]])
-    base = df.withColumns({f"_v{i}": F.coalesce(values[name], F.lit(0)) for i, name in enumerate(names)}).withColumn("_pos", pos)
-    stats = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi")
-    )
-    largest = stats.agg(F.max("_cnt")).first()[0] or 0
-    helper = [f"_v{i}" for i in range(len(names))]
-
-    if largest <= rows_per_chunk:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        outs = {}
-        for i, name in enumerate(names):
-            running = F.sum(f"_v{i}").over(w)
-            outs[name] = running if inclusive else running - F.col(f"_v{i}")
-        return base.withColumns(outs).drop("_pos", *helper)
-
-    n_chunks = F.ceil(F.col("_cnt") / F.lit(rows_per_chunk))
-    span = F.col("_hi") - F.col("_lo") + F.lit(1.0)
-    chunk = F.when(n_chunks <= 1, F.lit(0)).otherwise(
-        F.least(n_chunks - 1, F.floor((F.col("_pos") - F.col("_lo")) * n_chunks / span))
-    ).cast("long")
-    chunked = base.join(stats, keys, "inner").withColumn("_chunk", chunk).drop("_cnt", "_lo", "_hi", "_pos")
-
-    local_w = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = chunked.withColumns({f"_l{i}": F.sum(f"_v{i}").over(local_w) for i in range(len(names))})
-
-    totals = chunked.groupBy(*keys, "_chunk").agg(*[F.sum(f"_v{i}").alias(f"_t{i}") for i in range(len(names))])
-    before_w = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_chunk", *[
-        F.coalesce(F.sum(f"_t{i}").over(before_w), F.lit(0)).alias(f"_o{i}") for i in range(len(names))
-    ])
-
-    joined = local.join(offsets, [*keys, "_chunk"], "inner")
-    outs = {}
-    for i, name in enumerate(names):
-        running = F.col(f"_l{i}") + F.col(f"_o{i}")
-        outs[name] = running if inclusive else running - F.col(f"_v{i}")
-    return joined.withColumns(outs).drop("_chunk", *helper, *[f"_{p}{i}" for i in range(len(names)) for p in ("l", "o")])
+    own = {name: f"_v{i}" for i, name in enumerate(values)}
+    rows = _in_chunks(df.withColumns({own[name]: F.coalesce(value, F.lit(0)) for name, value in values.items()}), order[0], rows_per_chunk)
+    so_far = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = _with_earlier_chunks(rows, keys, {f"_before{v}": F.sum(v) for v in own.values()}, F.sum)
+    sums = {name: F.sum(v).over(so_far) + F.coalesce(f"_before{v}", F.lit(0)) for name, v in own.items()}
+    return rows.withColumns({name: total if inclusive else total - F.col(own[name]) for name, total in sums.items()}).drop(
+        "_chunk", *own.values(), *[f"_before{v}" for v in own.values()])
+
+
+def latest_before(df: DataFrame, keys: list[str], order: list[str], value: Column, name: str,
+                  rows_per_chunk: int = 2_000_000) -> DataFrame:
+    """Add ``name``: the last non-NULL ``value`` among the rows before each row, per key in order."""
+    placed = F.when(value.isNotNull(), F.struct(*order, value.alias("_value")))
+    rows = _in_chunks(df.withColumn("_placed", placed), order[0], rows_per_chunk)
+    previous = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = _with_earlier_chunks(rows, keys, {"_before": F.max("_placed")}, F.max)
+    return rows.withColumn(name, F.coalesce(F.max("_placed").over(previous), F.col("_before"))["_value"]).drop(
+        "_chunk", "_placed", "_before")
 
 
 def first_in_order(df: DataFrame, keys: list[str], order: list[str], pred: Column, name: str = "first") -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import trim_ws
-from tessera.operators.ledger import post_entries
+from tessera.operators.ledger import cents_to_money, post_entries, post_prepared, prepare_entries
 from tessera.operators.sequences import running_sums
+from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 
@@ -168,6 +169,39 @@ SELECT entry_id, account_id, reason = 'ok' AS accepted, reason, bal AS balance_a
 """
 
 
+def monthly_statements(entries: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account and month with entries: opening balance, accepted sums, rejections and closing balance.
+
+    The balance before a month's first entry follows from the closing balance and the sums,
+    so no month has to wait for the one before it."""
+    prepared = cut_lineage(prepare_entries(entries, accounts))
+    posted = post_prepared(prepared).select("entry_id", "accepted", "balance_cents")
+    accepted = lambda kind: F.sum(F.when(F.col("accepted") & (F.col("kind") == kind), F.col("amount_cents")).otherwise(0))
+    months = prepared.join(posted, "entry_id").groupBy("account_id", F.trunc("entry_ts", "month").alias("month")).agg(
+        accepted("deposit").alias("in"), accepted("withdraw").alias("out"), F.count_if(~F.col("accepted")).alias("rejected_count"),
+        F.max_by("balance_cents", F.struct(*POSTING_ORDER)).alias("end"))
+    return months.withColumn("start", F.expr("end - in + out")).select(
+        "account_id", "month", cents_to_money("start").alias("opening_balance"), cents_to_money("in").alias("deposits"),
+        cents_to_money("out").alias("withdrawals"), "rejected_count", cents_to_money("end").alias("closing_balance"))
+
+
+def ledger_monthly_statement(spark, root):
+    """Monthly statement of every account."""
+    return monthly_statements(_entries(spark, root), _accounts(spark, root))
+
+
+LEDGER_MONTHLY_STATEMENT_SQL = ACCOUNT_LEDGER_SQL.replace(
+    "SELECT entry_id, account_id, reason = 'ok' AS accepted, reason, bal AS balance_after FROM p", """
+, m AS (SELECT p.*, n.k, n.amount, n.ob, CAST(date_trunc('month', n.entry_ts) AS DATE) AS month,
+          lag(p.bal, 1, n.ob) OVER (PARTITION BY p.account_id ORDER BY p.rn) AS before
+        FROM p JOIN n ON n.account_id = p.account_id AND n.rn = p.rn)
+SELECT account_id, month, arg_min(before, rn) AS opening_balance,
+       CAST(coalesce(sum(amount) FILTER (WHERE reason = 'ok' AND k = 'deposit'), 0) AS DECIMAL(20,2)) AS deposits,
+       CAST(coalesce(sum(amount) FILTER (WHERE reason = 'ok' AND k = 'withdraw'), 0) AS DECIMAL(20,2)) AS withdrawals,
+       count(*) FILTER (WHERE reason <> 'ok') AS rejected_count, arg_max(bal, rn) AS closing_balance
+FROM m GROUP BY account_id, month""")
+
+
 def nested_layout(accounts: DataFrame, block_size: int = 1000) -> DataFrame:
     """Accounts held as nested lists: region -> branch -> block of accounts.
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import changelog as CL
-from tessera.session import new_output_dir, work_dir, write_parquet
+from tessera.operators.sequences import latest_before, running_sums
+from tessera.session import cut_lineage, new_output_dir, work_dir, write_parquet
 from tessera.sources.tables import read_table
 
 OUT_COLS = ["seq", "session_id", "op", "employee_id", "salary"]
@@ -138,3 +139,37 @@ SELECT employee_id, NULL, NULL, NULL, NULL, NULL, NULL, arg_max(salary, seq), NU
 FROM s WHERE op = 'INSERT' AND employee_id IS NOT NULL AND employee_id NOT IN (SELECT employee_id FROM employees)
 GROUP BY employee_id
 """
+
+
+def salary_periods(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each salary that ``changes`` gave an employee, with the period it was in force.
+
+    Whether a change acts depends on the employee being on file, which the latest INSERT or
+    DELETE before it decides, else ``base``."""
+    named = changes.where("employee_id is not null").select("employee_id", "seq", "op", "salary", "op_ts")
+    decides = F.when(F.col("op") != "UPDATE", F.col("op"))
+    placed = cut_lineage(latest_before(named, ["employee_id"], ["seq"], decides, "last_op"))
+    on_file = base.select("employee_id").distinct().withColumn("on_file", F.lit(True))
+    present = F.coalesce(F.col("last_op") == "INSERT", F.col("on_file"), F.lit(False))
+    acting = placed.join(on_file, "employee_id", "left").where((F.col("op") == "INSERT") != present).drop("last_op", "on_file")
+    numbered = cut_lineage(running_sums(acting, ["employee_id"], ["seq"], {
+        "place": F.lit(1), "version": F.when(F.col("op") != "DELETE", 1)}))
+    following = numbered.select("employee_id", (F.col("place") - 1).alias("place"), F.col("op_ts").alias("valid_to"))
+    return numbered.where("op != 'DELETE'").join(following, ["employee_id", "place"], "left").select(
+        "employee_id", "version", "seq", "salary", F.col("op_ts").alias("valid_from"), "valid_to")
+
+
+def salary_timeline(spark, root):
+    """Salary history per employee from the surviving changes."""
+    return salary_periods(read_table(spark, root, "employees"), CL.partial_undo(_log(spark, root)))
+
+
+SALARY_TIMELINE_SQL = CHANGELOG_PARTIAL_UNDO_SQL.replace("\nSELECT d.seq,", "\n, s AS (SELECT d.op_ts, d.seq,", 1) + """),
+b AS (SELECT *, last_value(CASE WHEN op <> 'UPDATE' THEN op END IGNORE NULLS) OVER (
+        PARTITION BY employee_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_op
+      FROM s WHERE employee_id IS NOT NULL),
+a AS (SELECT *, lead(op_ts) OVER (PARTITION BY employee_id ORDER BY seq) AS valid_to FROM b
+      WHERE (op = 'INSERT') <> coalesce(last_op = 'INSERT', employee_id IN (SELECT employee_id FROM employees)))
+SELECT employee_id, row_number() OVER (PARTITION BY employee_id ORDER BY seq) AS version, seq, salary, op_ts AS valid_from, valid_to
+FROM a WHERE op <> 'DELETE'
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tessera.operators.graph import forest_depth
+from tessera.operators.graph import forest_depth, totals_below
 from tessera.sources.tables import read_table
 
 
@@ -14,3 +14,19 @@ def org_depth(spark, root):
     return forest_depth(emp, "employee_id", "manager_id").select(
         "employee_id", "depth", F.col("top").alias("top_id"), "broken"
     )
+
+
+def team_totals(spark, root):
+    """Headcount and total salary of everyone below each manager, at any depth."""
+    below = totals_below(read_table(spark, root, "employees"), "employee_id", "manager_id", "salary")
+    return below.where("members > 0").select("employee_id", F.col("members").alias("team_size"), F.col("total").alias("team_salary"))
+
+
+TEAM_TOTALS_SQL = """
+WITH RECURSIVE below(boss, member) AS (
+  SELECT m.employee_id, e.employee_id FROM employees e JOIN employees m ON e.manager_id = m.employee_id
+  UNION
+  SELECT b.boss, e.employee_id FROM below b JOIN employees e ON e.manager_id = b.member)
+SELECT boss AS employee_id, count(*) AS team_size, CAST(coalesce(sum(salary), 0) AS DECIMAL(20,2)) AS team_salary
+FROM below JOIN employees ON employee_id = member WHERE boss <> member GROUP BY boss
+"""

@@ -4,7 +4,7 @@ best-paid department and departments with a wide pay spread."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.tables import read_table
@@ -58,32 +58,27 @@ FROM employees e
 WHERE (SELECT count(*) FROM employees x WHERE x.department_id = e.department_id) > 5
 """
 
-HEADCOUNT_LAST_YEAR = 2025
 
+def headcount_by_year_of(employees: DataFrame) -> DataFrame:
+    """Employees hired by the end of each year, from the first hire's year to the last one's.
 
-def headcount_by_year_of(employees: DataFrame, last_year: int = HEADCOUNT_LAST_YEAR) -> DataFrame:
-    """Employees on file by the end of each year: one generated row per employee and year of
-    service (an integer series per row), then a grouped count.  Hire dates after
-    ``last_year`` and NULL hire dates contribute nothing."""
-    years = F.sequence(F.year("hire_date"), F.lit(last_year))
-    return (
-        employees.where(F.col("hire_date").isNotNull() & (F.year("hire_date") <= last_year))
-        .select(F.explode(years).alias("year"))
-        .groupBy("year")
-        .agg(F.count(F.lit(1)).alias("headcount"))
-    )
+    Hires are counted per year first, so only a row per year takes part in the running total.
+    NULL hire dates contribute nothing."""
+    hires = employees.where("hire_date is not null").groupBy(F.year("hire_date").alias("year")).agg(F.count(F.lit(1)).alias("hires"))
+    years = hires.agg(F.min("year").alias("low"), F.max("year").alias("high")).where("low is not null").select(
+        F.explode(F.sequence("low", "high")).alias("year"))
+    so_far = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    return years.join(hires, "year", "left").select("year", F.sum(F.coalesce("hires", F.lit(0))).over(so_far).alias("headcount"))
 
 
 def headcount_by_year(spark, root):
-    """Number of employees hired by the end of each year up to 2025."""
+    """Number of employees hired by the end of each year."""
     return headcount_by_year_of(_emp(spark, root))
 
 
 HEADCOUNT_BY_YEAR_SQL = """
-SELECT CAST(y AS INTEGER) AS year, count(*) AS headcount
-FROM (SELECT unnest(generate_series(CAST(year(hire_date) AS BIGINT), 2025)) AS y
-      FROM employees WHERE hire_date IS NOT NULL AND year(hire_date) <= 2025) t
-GROUP BY y
+SELECT CAST(y AS INTEGER) AS year, (SELECT count(*) FROM employees WHERE year(hire_date) <= y) AS headcount
+FROM (SELECT unnest(generate_series(min(year(hire_date)), max(year(hire_date)))) AS y FROM employees) t
 """
 
 
