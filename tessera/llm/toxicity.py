@@ -9,9 +9,10 @@ mean log-likelihood ratio of its expressions, where ratios below ``MARGIN`` coun
 is mapped to 0..1 so that 0.7 is the cut that separates the training documents best (each
 scored without its own counts).
 
-Counts live in a table of 2**21 hash buckets: the model has the same size whatever the number
-of documents, and holds counts from all of the labelled rows.  Empty and NULL texts score 0.
-Without labelled documents of both classes every text scores 0.
+Expressions are told apart by 64-bit hashes and counted over all labelled rows in a Spark table.
+Those that favour the toxic class are stored in the shared folder, where scoring tasks look
+theirs up in blocks of bounded size, so neither the driver nor a task has to hold the model.
+Empty and NULL texts score 0.  Without labelled documents of both classes every text scores 0.
 """
 
 from __future__ import annotations
@@ -21,97 +22,182 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyarrow import parquet
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 21
+from tessera.llm.shared_files import open_folder
+from tessera.session import cut_lineage, new_output_dir, write_parquet
+
 ORDER = 5
 DISCOUNT = 0.75
 MARGIN = 0.7
 #: Texts are normalised by their length plus this, so a few characters are no proof.
 LENGTH_PRIOR = 200
-#: At most about this many labelled ids are sent to the executors (16 bytes each).
-MAX_LABELS = 2_000_000
+#: Up to so many labels are sent to the executors (16 bytes each); more are joined by shuffle.
+BROADCAST_LABELS = 2_000_000
+#: About so many expressions are held at once, of the model and of the texts at hand.
+BLOCK = 2_000_000
+PREFIX_BITS = 22
 CUT = 0.7
 
 
 def expressions(text: str | None) -> np.ndarray:
-    """Hash buckets of the character 5-grams of a text, padded by a blank on either side."""
+    """64-bit hashes of the character 5-grams of a text, padded by a blank on either side."""
     if not text:
-        return np.zeros(0, dtype=np.int64)
+        return np.zeros(0, dtype=np.uint64)
     chars = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), "<u4").astype(np.uint64) + np.uint64(1)
     n = max(len(chars) - ORDER + 1, 0)
     hashed = np.zeros(n, dtype=np.uint64)
     for k in range(ORDER):
         hashed = (hashed + chars[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
         hashed ^= hashed >> np.uint64(29)
-    return (hashed >> np.uint64(64 - BITS)).astype(np.int64)
+    return hashed
 
 
-def log_ratio(counts: np.ndarray, sizes: tuple[int, int], left_out: int | None = None) -> np.ndarray:
-    """log P(expression | toxic) - log P(expression | ordinary) per bucket, 0 within the margin.
+def log_ratio(sizes: tuple[int, int], left_out: int | None = None) -> Column:
+    """log P(expression | toxic) - log P(expression | ordinary), 0 unless it exceeds the margin.
 
-    ``counts[c]`` are documents of class c (1: toxic) per bucket, of ``sizes[c]`` in all.
-    ``left_out`` takes one document of that class out, as if the text at hand had not been counted.
+    The columns ``ordinary`` and ``toxic`` are documents with the expression, of ``sizes`` in all.
+    ``left_out`` takes one document of that class (1: toxic) out, as if the text at hand had not been counted.
     """
-    seen = [counts[c] - (left_out == c) for c in (0, 1)]
-    classes = np.maximum((seen[0] > 0).astype(np.float32) + (seen[1] > 0), 1)
-    backoff = DISCOUNT * classes / min(sizes)
-    ordinary, toxic = (np.maximum(seen[c] - DISCOUNT, 0) / sizes[c] + backoff for c in (0, 1))
-    return np.maximum(np.log(toxic / ordinary) - MARGIN, 0).astype(np.float32)
-
-
-def _mean_ratio(found: np.ndarray, ratios: np.ndarray) -> float:
-    return float(ratios[found].sum()) / (len(found) + LENGTH_PRIOR)
+    seen = [F.col(name) - int(left_out == c) for c, name in enumerate(("ordinary", "toxic"))]
+    classes = F.greatest((seen[0] > 0).cast("int") + (seen[1] > 0).cast("int"), F.lit(1))
+    backoff = classes * (DISCOUNT / min(sizes))
+    ordinary, toxic = (F.greatest(seen[c] - DISCOUNT, F.lit(0.0)) / sizes[c] + backoff for c in (0, 1))
+    return F.greatest(F.log(toxic / ordinary) - MARGIN, F.lit(0.0))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood ratios per bucket and the mean ratio that scores exactly 0.7."""
+    """The folder of log-likelihood ratios (None: no evidence) and the mean ratio that scores exactly 0.7."""
 
-    ratios: np.ndarray
+    folder: str | None
     cut: float
 
 
+class _Ratios:
+    """One column of the stored ratios, read block by block; a single block is kept."""
+
+    def __init__(self, folder: str, column: str):
+        self.column, self.only = column, None
+        self.system, path = open_folder(folder)
+        self.files = [f.path for f in self.system.get_file_info(fs.FileSelector(path)) if f.path.endswith(".parquet")]
+
+    def _parts(self) -> Iterator[pd.DataFrame]:
+        for name in self.files:
+            with self.system.open_input_file(name) as file:
+                for batch in parquet.ParquetFile(file).iter_batches(BLOCK, columns=["expression", self.column]):
+                    yield batch.to_pandas()
+
+    def _blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(expressions in order, their ratios, which hash prefixes occur) per block."""
+        if self.only:
+            yield self.only
+            return
+        parts, held, several = [], 0, False
+        for part in self._parts():
+            parts.append(part)
+            held += len(part)
+            if held >= BLOCK:
+                yield self._block(parts)
+                parts, held, several = [], 0, True
+        if parts:
+            block = self._block(parts)
+            if not several:
+                self.only = block
+            yield block
+
+    def _block(self, parts: list[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        block = pd.concat(parts).sort_values("expression")
+        keys = block["expression"].to_numpy()
+        there = np.zeros(1 << PREFIX_BITS, dtype=bool)
+        there[_prefix(keys.view(np.uint64))] = True
+        return keys, block[self.column].to_numpy(), there
+
+    def means(self, texts: pd.Series) -> np.ndarray:
+        """The mean ratio of every text's expressions."""
+        out, found, start, held = np.zeros(len(texts)), [], 0, 0
+        for k, text in enumerate(texts):
+            found.append(expressions(text))
+            held += len(found[-1])
+            if held >= BLOCK or k == len(texts) - 1:
+                out[start:k + 1] = self._means(found)
+                found, start, held = [], k + 1, 0
+        return out
+
+    def _means(self, found: list[np.ndarray]) -> np.ndarray:
+        lengths = np.array([len(f) for f in found])
+        hashed, ends, sums = np.concatenate(found), np.cumsum(lengths), np.zeros(len(found))
+        prefixes = _prefix(hashed)
+        for keys, ratios, there in self._blocks():
+            at = np.flatnonzero(there[prefixes])
+            wanted = hashed[at].view(np.int64)
+            place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            hit = keys[place] == wanted
+            sums += np.bincount(np.searchsorted(ends, at[hit], side="right"), weights=ratios[place[hit]], minlength=len(found))
+        return sums / (lengths + LENGTH_PRIOR)
+
+
+def _prefix(hashed: np.ndarray) -> np.ndarray:
+    return (hashed >> np.uint64(64 - PREFIX_BITS)).astype(np.int64)
+
+
 def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(toxic, text) of labelled documents; a document labelled twice is toxic if any label says so."""
-    share = min(1.0, MAX_LABELS / max(labels.count(), 1))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    wanted = chosen.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    return docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id").select("toxic", "text")
+    wanted = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    texts = docs.select("doc_id", "text")
+    if labels.count() <= BROADCAST_LABELS:
+        return texts.join(F.broadcast(wanted), "doc_id").select("toxic", "text")
+    return cut_lineage(texts.join(wanted.hint("merge"), "doc_id").select("toxic", "text"))
+
+
+def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Documents of either class per expression, summed as far as a block holds them."""
+    names = ["ordinary", "toxic"]
+    parts, held = [], 0
+
+    def summed() -> pd.DataFrame:
+        keys, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+        counts = (np.bincount(at, weights=np.concatenate([p[c] for p in parts]), minlength=len(keys)) for c in (1, 2))
+        return pd.DataFrame({"expression": keys.view(np.int64)} | {name: n.astype(np.int64) for name, n in zip(names, counts)})
+
+    for frame in frames:
+        for toxic, text in zip(frame["toxic"], frame["text"]):
+            keys = np.unique(expressions(text))
+            parts.append((keys, np.full(len(keys), 1 - toxic), np.full(len(keys), toxic)))
+            held += len(keys)
+            if held >= BLOCK:
+                block = summed()
+                parts, held = [(block["expression"].to_numpy().view(np.uint64), *(block[name].to_numpy() for name in names))], len(block)
+                if held > BLOCK // 2:
+                    yield block
+                    parts, held = [], 0
+    if parts:
+        yield summed()
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Count expressions over the documents in ``labels`` (doc_id, toxic) and choose the cut."""
-    spark = docs.sparkSession
     train = _labelled(docs, labels)
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((2, 1 << BITS), dtype=np.int32)
-        sizes = [0, 0]
-        for frame in frames:
-            for toxic, text in zip(frame["toxic"], frame["text"]):
-                counts[toxic][np.unique(expressions(text))] += 1
-                sizes[toxic] += 1
-        used = np.flatnonzero(counts.any(axis=0))
-        yield pd.DataFrame({"bucket": np.append(used, -1), "ordinary": np.append(counts[0][used], sizes[0]),
-                            "toxic": np.append(counts[1][used], sizes[1])})
-
-    summed = train.mapInPandas(count, "bucket int, ordinary bigint, toxic bigint").groupBy("bucket").agg(
-        F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas()
-    total = summed[summed["bucket"] < 0]
-    sizes = (int(total["ordinary"].sum()), int(total["toxic"].sum()))
+    sizes = tuple(train.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first())
     if not min(sizes):
-        return ToxicityModel(np.zeros(1 << BITS, dtype=np.float32), 1.0)
-    summed = summed[summed["bucket"] >= 0]
-    counts = np.zeros((2, 1 << BITS), dtype=np.float32)
-    counts[0][summed["bucket"]], counts[1][summed["bucket"]] = summed["ordinary"], summed["toxic"]
-    without = spark.sparkContext.broadcast([log_ratio(counts, sizes, left_out=c) for c in (0, 1)])
+        return ToxicityModel(None, 1.0)
+    counts = train.mapInPandas(_count, "expression bigint, ordinary bigint, toxic bigint").groupBy("expression").agg(
+        F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    folder = new_output_dir(docs.sparkSession, "toxicity")
+    write_parquet(counts.select("expression", log_ratio(sizes).alias("ratio"), *(log_ratio(sizes, c).alias(f"without_{c}") for c in (0, 1)))
+                  .where("greatest(ratio, without_0, without_1) > 0"), folder)
 
     @F.pandas_udf("int")
-    def step(toxic: pd.Series, text: pd.Series) -> pd.Series:
-        means = [_mean_ratio(expressions(t), without.value[c]) for c, t in zip(toxic, text)]
-        return pd.Series(np.rint(2000 * np.sqrt(means)), dtype="int32")
+    def step(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        without = [_Ratios(folder, f"without_{c}") for c in (0, 1)]
+        for toxic, text in batches:
+            means = np.zeros(len(text))
+            for c in (0, 1):
+                means[toxic == c] = without[c].means(text[toxic == c])
+            yield pd.Series(np.rint(2000 * np.sqrt(means)), dtype="int32")
 
     # A histogram with a bounded number of steps, whatever the number of documents.
     steps = train.groupBy(step("toxic", "text").alias("step")).agg(
@@ -123,17 +209,18 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         best = int(np.argmax(2 * hits / (tried + sizes[1])))
         levels = np.append(steps["step"].to_numpy(), 0) / 2000
         cut = float(((levels[best] + levels[best + 1]) / 2) ** 2)
-    return ToxicityModel(log_ratio(counts, sizes), cut)
+    return ToxicityModel(folder, cut)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.7 on)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model.ratios)
-    half = model.cut * (1 - CUT) / CUT
+    folder, half = model.folder, model.cut * (1 - CUT) / CUT
 
     @F.pandas_udf("double")
-    def of(texts: pd.Series) -> pd.Series:
-        means = np.array([_mean_ratio(expressions(t), shared.value) for t in texts], dtype=np.float64)
-        return pd.Series(means / (means + half))
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        ratios = folder and _Ratios(folder, "ratio")
+        for texts in batches:
+            means = ratios.means(texts) if ratios else np.zeros(len(texts))
+            yield pd.Series(means / (means + half))
 
     return docs.withColumn("score", of("text")).withColumn("predicted", (F.col("score") >= CUT).cast("int"))
