@@ -83,7 +83,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
             ends_line(i), unit(i)).otherwise(F.concat(bare, F.lit("\n")))
 
     gone = F.filter("_cut", lambda i, k: (i <= last) & (ends_line(i) | ~F.coalesce(F.get(F.col("_cut"), k + 1) == i + 1, F.lit(False))))
-    return joined.withColumns({
-        "text": F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(F.transform("_stay", kept), "")),
-        "removed_lines": F.when(F.col("_cut").isNull(), F.lit(0)).otherwise(F.size(gone)),
-    }).drop("_cut_id", "_cut_hash", "_cut", "_units", "_stay")
+    cut = F.struct(
+        F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(F.transform("_stay", kept), "")).alias("text"),
+        F.when(F.col("_cut").isNull(), F.lit(0)).otherwise(F.size(gone)).alias("removed_lines"))
+    # A generator of one row: a filter on its columns can't be moved below it, where it would split the text anew.
+    names = [c for c in docs.columns if c not in ("text", "removed_lines")]
+    return joined.select(*names, F.inline(F.array(cut))).select(*docs.columns, *({"removed_lines"} - set(docs.columns)))
