@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, decontaminate, line_dedup, quality, secret_scan, sharding, simhash, token_files, toxicity, warc
+from tessera.llm import bpe, decontaminate, licenses, line_dedup, quality, search, secret_scan, sharding, simhash, token_files, toxicity, warc
 from tessera.session import new_output_dir
 from tessera.sources import read_table
 
@@ -104,3 +104,21 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.col("n_words").cast("long").alias("n_words"), F.col("n_hit").cast("long").alias("n_hit"),
         F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that every document names or holds, and where the plain statements stand."""
+    found = licenses.scan(read_table(spark, root, "documents"))
+    stated = F.filter("licenses", lambda f: f["template"].isin([t.name for t in licenses.STATEMENTS]))
+    places = found.select("doc_id", "n_words", "licenses", stated.alias("stated"))
+    labels = lambda found: F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda f: f["label"]))), ",")
+    starts = F.transform("stated", lambda f: f["start"])
+    return places.select(
+        "doc_id", "n_words", F.size("stated").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels("stated").alias("base_labels"), labels("licenses").alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda f: f["share"])), F.lit(0.0)).alias("score"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, by weighted terms."""
+    return search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), 20)
