@@ -16,9 +16,10 @@ resolved rows several times, and re-deriving them each time would multiply the p
    data row is undone when the number of interval starts before it exceeds the number
    of interval ends before it, again a prefix sum, so no row-by-interval pairs are formed.
 3. ``apply_changes`` - replays surviving row images onto a snapshot per key in seq order
-   (INSERT adds an absent key, UPDATE changes a present key, DELETE removes it).  The fold
-   is decided by three grouped aggregates - last DELETE, first INSERT after it, last
-   effective image - so a key changed millions of times is combined map-side.
+   (INSERT adds an absent key, UPDATE changes a present key, DELETE removes it).  Each range
+   of the log is summed up on its own - last DELETE, the INSERT that counts after it, last
+   UPDATE - and the summaries of a key are merged, so a key changed millions of times is
+   spread over tasks.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.sequences import running_sums
+from tessera.operators.sequences import in_ranges, running_sums
 from tessera.session import cut_lineage
 
 DATA_OPS = ("INSERT", "UPDATE", "DELETE")
@@ -107,31 +108,39 @@ def partial_undo(log: DataFrame) -> DataFrame:
     return cut_lineage(untouched.unionByName(kept))
 
 
-def change_effects(changes: DataFrame, key: str = "employee_id", image: str = "salary") -> DataFrame:
+def changes_by_range(changes: DataFrame, key: str = "employee_id", image: str = "salary", ranges: int | None = None) -> DataFrame:
+    """Per key and range of ``seq``: the last deletion, the insertion that made the row after it, and the last update.
+
+    ``deleted`` is a seq; ``created`` and ``updated`` are structs of seq and image.
+    """
+    c = in_ranges(changes.where(F.col(key).isNotNull()).select(key, "seq", "op", F.col(image).alias("v")), ["seq"], ranges)
+    before = Window.partitionBy(key, "_range").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    last_op = F.last(F.when(F.col("op") != "UPDATE", F.col("op")), ignorenulls=True).over(before)
+    creates = (F.col("op") == "INSERT") & (last_op.isNull() | (last_op == "DELETE"))
+    parts = c.withColumn("_creates", creates).groupBy(key, "_range").agg(
+        F.max(F.when(F.col("op") == "DELETE", F.col("seq"))).alias("deleted"),
+        F.max(F.when(F.col("_creates"), F.struct("seq", "v"))).alias("created"),
+        F.max(F.when(F.col("op") == "UPDATE", F.struct("seq", "v"))).alias("updated"))
+    return parts
+
+
+def change_effects(changes: DataFrame, key: str = "employee_id", image: str = "salary", ranges: int | None = None) -> DataFrame:
     """Per key, the net effect of its surviving changes in seq order.
 
-    Returns key, ``final_op`` (last INSERT/DELETE or NULL), ``recreated_at`` (seq of the
-    INSERT that re-created the row after its last DELETE, or of the first INSERT when
-    there is no DELETE), ``last_update`` (struct of the last UPDATE image) and
-    ``last_update_after_insert`` (last UPDATE image after ``recreated_at``).
+    ``deleted`` tells whether a DELETE is among them; ``created`` is the image of the row that the
+    first INSERT after the last DELETE made (NULL if there is none), later updates included;
+    ``updated`` is the last UPDATE image.  Images are structs, as they may be NULL themselves.
     """
-    c = changes.where(F.col(key).isNotNull()).select(key, "seq", "op", image)
-    first = c.groupBy(key).agg(
-        F.max(F.when(F.col("op") == "DELETE", F.col("seq"))).alias("last_delete"),
-        F.max_by(F.col("op"), F.when(F.col("op").isin("INSERT", "DELETE"), F.col("seq"))).alias("final_op"),
-        F.max_by(F.struct(F.col(image).alias("v")), F.when(F.col("op") == "UPDATE", F.col("seq"))).alias("last_update"),
-    )
-    after_delete = F.col("last_delete").isNull() | (F.col("seq") > F.col("last_delete"))
-    second = c.join(first.select(key, "last_delete"), key).groupBy(key).agg(
-        F.min_by(F.struct(F.col("seq").alias("s"), F.col(image).alias("v")),
-                 F.when((F.col("op") == "INSERT") & after_delete, F.col("seq"))).alias("recreated")
-    )
-    third = c.join(second.select(key, F.col("recreated.s").alias("r")), key).groupBy(key).agg(
-        F.max_by(F.struct(F.col(image).alias("v")),
-                 F.when((F.col("op") == "UPDATE") & F.col("r").isNotNull() & (F.col("seq") > F.col("r")), F.col("seq"))
-                 ).alias("last_update_after_insert")
-    )
-    return first.join(second, key).join(third, key)
+    # One row per key and range, so even a key with a third of all changes is a short list here.
+    merged = changes_by_range(changes, key, image, ranges).groupBy(key).agg(
+        F.max("deleted").alias("last"), F.collect_list("created").alias("made"), F.max("updated").alias("updated"))
+    first = F.array_min(F.filter("made", lambda m: F.col("last").isNull() | (m["seq"] > F.col("last"))))
+    value = lambda c: F.when(c.isNotNull(), F.struct(c["v"].alias("v")))
+    made = merged.withColumn("made", first)
+    return made.select(
+        key, F.col("last").isNotNull().alias("deleted"),
+        value(F.when(F.col("updated.seq") > F.col("made.seq"), F.col("updated")).otherwise(F.col("made"))).alias("created"),
+        value(F.col("updated")).alias("updated"))
 
 
 def apply_changes(base: DataFrame, changes: DataFrame, key: str = "employee_id", image: str = "salary") -> DataFrame:
@@ -145,13 +154,11 @@ def apply_changes(base: DataFrame, changes: DataFrame, key: str = "employee_id",
     """
     effects = change_effects(changes, key, image)
     image_type = dict(base.dtypes)[image]
-    b = base.withColumn("_in_base", F.lit(True))
-    joined = b.join(effects, key, "full")
-    in_base = F.coalesce(F.col("_in_base"), F.lit(False))
-    present = F.when(F.col("final_op") == "INSERT", F.lit(True)).when(F.col("final_op") == "DELETE", F.lit(False)).otherwise(in_base)
-    recreated = F.col("last_delete").isNotNull() | ~in_base
-    new_image = F.coalesce(F.col("last_update_after_insert"), F.struct(F.col("recreated.v").alias("v")))["v"]
-    kept_image = F.when(F.col("last_update").isNotNull(), F.col("last_update.v")).otherwise(F.col(image))
+    joined = base.withColumn("_in_base", F.lit(True)).join(effects, key, "full")
+    recreated = F.coalesce(F.col("deleted"), F.lit(False)) | F.col("_in_base").isNull()
+    present = ~recreated | F.col("created").isNotNull()
+    new_image = F.col("created.v")
+    kept_image = F.when(F.col("updated").isNotNull(), F.col("updated.v")).otherwise(F.col(image))
     cols = []
     for c in base.columns:
         if c == key:

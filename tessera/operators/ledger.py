@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import trim_ws
-from tessera.operators.sequences import order_position
 from tessera.session import cut_lineage
 
 # The poster runs in Python workers; shipping this module's functions by value means
@@ -180,7 +179,8 @@ def post_prepared(prepared: DataFrame, partitions: int | None = None, rows_per_c
     """
     spark = prepared.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pos = order_position(F.col("entry_ts"), "timestamp_ntz")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    pos = F.timestamp_diff("MICROSECOND", epoch, F.col("entry_ts")).cast("double")
     stats = prepared.withColumn("_pos", pos).groupBy("account_id").agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi")
     )

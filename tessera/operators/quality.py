@@ -41,6 +41,16 @@ class ForeignKeyRule:
     parent_column: str
 
 
+def splittable(per_key: DataFrame) -> DataFrame:
+    """A table of one row per key in a form that lets Spark split the hot keys of the table it is joined to.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join alone.  A
+    grouped table is already dealt out by its key, so it is dealt out anew, which is cheap for a
+    table this much smaller.
+    """
+    return per_key.hint("rebalance")
+
+
 def failed_rules(df: DataFrame, rules: list, out: str = "failed_rules") -> DataFrame:
     """Add ``out``: array of the names of the rules each row violates, sorted ascending."""
     tagged = df
@@ -51,7 +61,7 @@ def failed_rules(df: DataFrame, rules: list, out: str = "failed_rules") -> DataF
             tagged = tagged.withColumn(flag, F.coalesce(rule.violates, F.lit(False)))
         elif isinstance(rule, UniqueRule):
             cols = list(rule.columns)
-            counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+            counts = splittable(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"))
             not_all_null = F.lit(False)
             for c in cols:
                 not_all_null = not_all_null | F.col(c).isNotNull()
@@ -64,12 +74,11 @@ def failed_rules(df: DataFrame, rules: list, out: str = "failed_rules") -> DataF
             tagged = joined.select("t.*", F.col("c._n").alias("_n"))
             tagged = tagged.withColumn(flag, not_all_null & F.coalesce(F.col("_n") > 1, F.lit(False))).drop("_n")
         elif isinstance(rule, ForeignKeyRule):
-            keys = (
+            keys = splittable(
                 rule.parent.where(F.col(rule.parent_column).isNotNull())
                 .select(F.col(rule.parent_column).alias("_fk"))
                 .distinct()
-                .withColumn("_fk_hit", F.lit(True))
-            )
+            ).withColumn("_fk_hit", F.lit(True))
             tagged = tagged.join(keys, F.col(rule.column) == F.col("_fk"), "left").drop("_fk")
             tagged = tagged.withColumn(flag, F.col(rule.column).isNotNull() & F.col("_fk_hit").isNull()).drop("_fk_hit")
         else:
@@ -107,7 +116,7 @@ def dangling_references(df: DataFrame, id_col: str, refs: list[tuple[str, DataFr
     """One row per (row, reference column) whose non-NULL value is missing from its parent."""
     parts = []
     for column, parent, parent_column in refs:
-        keys = parent.where(F.col(parent_column).isNotNull()).select(F.col(parent_column).alias(column)).distinct()
+        keys = splittable(parent.where(F.col(parent_column).isNotNull()).select(F.col(parent_column).alias(column)).distinct())
         missing = df.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
         parts.append(missing.select(id_col, F.lit(column).alias("ref_column"), F.col(column).cast("bigint").alias("ref_value")))
     out = parts[0]

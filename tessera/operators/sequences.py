@@ -1,15 +1,12 @@
-"""Ordered sequences per key: running totals, first matches, first-n prefixes.
+"""Ordered sequences per key: running totals, totals up to a first match, first-n prefixes.
 
 A window ``PARTITION BY key ORDER BY ...`` sorts every key's rows inside one task, so a
 key holding a third of the data would become a third of the job on one core.  These
 helpers avoid that:
 
-* ``running_sums`` and ``latest_before`` cut the whole order into ranges; each (key, range)
-  is worked out in its own task, and a small table of totals per (key, range) supplies what
-  the key's earlier ranges add.
-* ``first_in_order`` / ``position_of`` answer "which is the first row that ..." and
-  "how many rows come before it" with grouped aggregates over an ordering struct, which
-  combine partially on the map side.
+* ``running_sums``, ``latest_before`` and ``until_first`` cut the whole order into ranges of
+  about equal row count, at quantiles that Spark samples.  Each (key, range) is worked out in its
+  own task, and a small table with a row per (key, range) supplies what the key's earlier ranges add.
 * ``first_n`` relies on Spark's window group limit: with ``row_number() <= n`` each
   partition keeps only its own first ``n`` rows per key before the shuffle.
 
@@ -29,76 +26,68 @@ def order_struct(order: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
-def order_position(c: Column, dtype: str) -> Column:
-    """A number that never decreases when ``c`` increases (microseconds for timestamps)."""
-    if dtype.startswith("timestamp"):
-        epoch = F.lit("1970-01-01 00:00:00").cast(dtype)
-        return F.timestamp_diff("MICROSECOND", epoch, c).cast("double")
-    if dtype == "date":
-        return F.unix_date(c).cast("double")
-    return c.cast("double")
+def in_ranges(df: DataFrame, order: list[str], ranges: int | None = None) -> DataFrame:
+    """``df`` with ``_range``: which of the consecutive ranges of the whole order a row belongs to.
 
+    Spark sets the number of ranges by the size of the data unless ``ranges`` is given.  They are
+    the same for all keys and hold about as many rows each, so a key has no more rows in a range
+    than the range holds.
+    """
+    dealt = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    return dealt.withColumn("_range", F.spark_partition_id())
 
-def _in_chunks(df: DataFrame, by: str, rows_per_chunk: int) -> DataFrame:
-    """``df`` stored, with ``_chunk``: equal ranges of column ``by``, of about ``rows_per_chunk`` rows each.
 
-    The ranges are the same for all keys, so no key, however large, has more rows in a chunk
-    than the chunk holds, and no per-key sizes are needed to deal the rows out.
-    """
-    stored = cut_lineage(df.withColumn("_pos", order_position(F.col(by), dict(df.dtypes)[by])))
-    n, low, high = stored.agg(F.count(F.lit(1)), F.min("_pos"), F.max("_pos")).first()
-    width = ((high or 0.0) - (low or 0.0)) / max(1, -(-n // rows_per_chunk)) or 1.0
-    place = F.floor((F.col("_pos") - F.lit(low or 0.0)) / F.lit(width)).cast("long")
-    return stored.withColumn("_chunk", F.coalesce(place, F.lit(-1).cast("long"))).drop("_pos")
-
-
-def _with_earlier_chunks(rows: DataFrame, keys: list[str], totals: dict[str, Column], combine) -> DataFrame:
-    """Add to every row the ``totals`` of its key's earlier chunks, merged by the aggregate ``combine``."""
-    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    before = rows.groupBy(*keys, "_chunk").agg(*[total.alias(name) for name, total in totals.items()]).select(
-        *[F.col(k).alias(f"_key{i}") for i, k in enumerate([*keys, "_chunk"])],
+def _with_earlier_ranges(rows: DataFrame, keys: list[str], totals: dict[str, Column], combine) -> DataFrame:
+    """Add to every row the ``totals`` of its key's earlier ranges, merged by the aggregate ``combine``."""
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(*keys, "_range").agg(*[total.alias(name) for name, total in totals.items()]).select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate([*keys, "_range"])],
         *[combine(name).over(earlier).alias(name) for name in totals])
-    same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate([*keys, "_chunk"])]
+    same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate([*keys, "_range"])]
     return rows.join(before, same).drop(*[f"_key{i}" for i in range(len(same))])
 
 
 def running_sums(df: DataFrame, keys: list[str], order: list[str], values: dict[str, Column],
-                 inclusive: bool = True, rows_per_chunk: int = 2_000_000) -> DataFrame:
+                 inclusive: bool = True, ranges: int | None = None) -> DataFrame:
     """Add one running-sum column per entry of ``values`` (NULL counts as 0), per key in order.
 
-    Every (key, chunk) sums its own rows, and the totals of the key's earlier chunks are
-    added.  ``inclusive`` includes the row's own value.  The first order column must be
-    numeric, a date or a timestamp.
+    Every (key, range) sums its own rows, and the totals of the key's earlier ranges are
+    added.  ``inclusive`` includes the row's own value.
     """
     own = {name: f"_v{i}" for i, name in enumerate(values)}
-    rows = _in_chunks(df.withColumns({own[name]: F.coalesce(value, F.lit(0)) for name, value in values.items()}), order[0], rows_per_chunk)
-    so_far = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    rows = _with_earlier_chunks(rows, keys, {f"_before{v}": F.sum(v) for v in own.values()}, F.sum)
+    rows = cut_lineage(in_ranges(df.withColumns({own[name]: F.coalesce(value, F.lit(0)) for name, value in values.items()}), order, ranges))
+    so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = _with_earlier_ranges(rows, keys, {f"_before{v}": F.sum(v) for v in own.values()}, F.sum)
     sums = {name: F.sum(v).over(so_far) + F.coalesce(f"_before{v}", F.lit(0)) for name, v in own.items()}
     return rows.withColumns({name: total if inclusive else total - F.col(own[name]) for name, total in sums.items()}).drop(
-        "_chunk", *own.values(), *[f"_before{v}" for v in own.values()])
+        "_range", *own.values(), *[f"_before{v}" for v in own.values()])
 
 
 def latest_before(df: DataFrame, keys: list[str], order: list[str], value: Column, name: str,
-                  rows_per_chunk: int = 2_000_000) -> DataFrame:
+                  ranges: int | None = None) -> DataFrame:
     """Add ``name``: the last non-NULL ``value`` among the rows before each row, per key in order."""
     placed = F.when(value.isNotNull(), F.struct(*order, value.alias("_value")))
-    rows = _in_chunks(df.withColumn("_placed", placed), order[0], rows_per_chunk)
-    previous = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = _with_earlier_chunks(rows, keys, {"_before": F.max("_placed")}, F.max)
+    rows = cut_lineage(in_ranges(df.withColumn("_placed", placed), order, ranges))
+    previous = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = _with_earlier_ranges(rows, keys, {"_before": F.max("_placed")}, F.max)
     return rows.withColumn(name, F.coalesce(F.max("_placed").over(previous), F.col("_before"))["_value"]).drop(
-        "_chunk", "_placed", "_before")
-
-
-def first_in_order(df: DataFrame, keys: list[str], order: list[str], pred: Column, name: str = "first") -> DataFrame:
-    """Per key, the ordering struct of the first row where ``pred`` holds (keys without one are absent)."""
-    return df.where(F.coalesce(pred, F.lit(False))).groupBy(*keys).agg(F.min(order_struct(order)).alias(name))
-
-
-def position_of(df: DataFrame, keys: list[str], order: list[str], marks: DataFrame, mark: str) -> DataFrame:
-    """Per key, how many rows sort strictly before the key's ``mark`` struct (0-based position)."""
-    joined = df.join(marks, keys, "inner")
-    return joined.groupBy(*keys).agg(F.count_if(order_struct(order) < F.col(mark)).alias("position"))
+        "_range", "_placed", "_before")
+
+
+def until_first(df: DataFrame, keys: list[str], order: list[str], stop: Column, sums: dict[str, Column],
+                ranges: int | None = None) -> DataFrame:
+    """Per key, ``first`` (the ordering struct of the first row where ``stop`` holds, else NULL) and the
+    ``sums`` over the rows before it, or over all rows where there is none."""
+    rows = in_ranges(df.select(*{*keys, *order}, F.coalesce(stop, F.lit(False)).alias("_stop"),
+                               *(F.coalesce(value, F.lit(0)).alias(f"_sum_{name}") for name, value in sums.items())), order, ranges)
+    so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    counted = lambda name: F.sum(F.when(~F.col("_stopped"), F.col(f"_sum_{name}"))).alias(f"_sum_{name}")
+    parts = rows.withColumn("_stopped", F.max("_stop").over(so_far)).groupBy(*keys, "_range").agg(
+        F.min(F.when(F.col("_stop"), order_struct(order))).alias("first"), *map(counted, sums))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    stopped = F.coalesce(F.max(F.col("first").isNotNull()).over(earlier), F.lit(False))
+    return parts.withColumn("_stopped", stopped).groupBy(*keys).agg(
+        F.min("first").alias("first"), *(F.coalesce(counted(name), F.lit(0)).alias(name) for name in sums))
 
 
 def first_n(df: DataFrame, keys: list[str], order: list[str], n: int, rank: str = "rn") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.access import decision, effective_role, is_allowed, normalised_action
-from tessera.operators.sequences import first_in_order, first_n, position_of
+from tessera.operators.sequences import first_n, until_first
 from tessera.sources.tables import read_table
 
 REQUEST_ORDER = ["requested_at", "request_id"]
@@ -49,22 +49,13 @@ FROM access_requests
 
 
 def first_denied_of(requests: DataFrame) -> DataFrame:
-    """Per user: the first DENIED request in (requested_at, request_id) order and its 0-based place.
-
-    Two grouped aggregates and a join; no per-user sort.
-    """
+    """Per user: the first DENIED request in (requested_at, request_id) order and its 0-based place."""
     named = requests.where(F.col("username").isNotNull())
-    first = first_in_order(named, ["username"], REQUEST_ORDER, ~is_allowed("role", "action"), "first_denied")
-    pos = position_of(named, ["username"], REQUEST_ORDER, first, "first_denied")
-    users = named.select("username").distinct()
-    return (
-        users.join(first, "username", "left")
-        .join(pos, "username", "left")
-        .select(
-            "username",
-            F.col("first_denied.request_id").alias("first_denied_id"),
-            F.coalesce(F.col("position"), F.lit(-1)).cast("bigint").alias("position_idx"),
-        )
+    found = until_first(named, ["username"], REQUEST_ORDER, ~is_allowed("role", "action"), {"before": F.lit(1)})
+    return found.select(
+        "username",
+        F.col("first.request_id").alias("first_denied_id"),
+        F.when(F.col("first").isNull(), -1).otherwise(F.col("before")).cast("bigint").alias("position_idx"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.bands import band
-from tessera.operators.sequences import first_in_order, order_struct
+from tessera.operators.sequences import until_first
 from tessera.sources.tables import read_table
 
 
@@ -67,22 +67,14 @@ MARK_ORDER = ["recorded_at", "subject", "term", "_mark_missing", "mark"]
 
 
 def marks_until_absent_of(marks: DataFrame) -> DataFrame:
-    """Per student: count, sum and mean of the marks recorded before the first missing mark.
-
-    The first missing mark is found with a grouped ``min`` over an ordering struct, and
-    rows are compared with it after a join - no per-student sort, so a student with a
-    huge history does not occupy one task.
-    """
+    """Per student: count, sum and mean of the marks recorded before the first missing mark."""
     m = marks.dropDuplicates().withColumn("_mark_missing", F.col("mark").isNull())
-    stop = first_in_order(m, ["student_id"], MARK_ORDER, F.col("mark").isNull(), "stop")
-    before = m.join(stop, "student_id", "left").where(F.col("stop").isNull() | (order_struct(MARK_ORDER) < F.col("stop")))
-    counted = before.groupBy("student_id").agg(F.count("mark").alias("n_before"), F.sum("mark").alias("s"))
-    students = m.select("student_id").distinct()
-    return students.join(counted, "student_id", "left").select(
+    found = until_first(m, ["student_id"], MARK_ORDER, F.col("_mark_missing"), {"n_before": F.lit(1), "sum_before": F.col("mark")})
+    return found.select(
         "student_id",
-        F.coalesce("n_before", F.lit(0)).cast("bigint").alias("n_before"),
-        F.coalesce("s", F.lit(0)).cast("bigint").alias("sum_before"),
-        F.coalesce(F.col("s") / F.col("n_before"), F.lit(0.0)).cast("double").alias("mean_before"),
+        F.col("n_before").cast("bigint").alias("n_before"),
+        F.col("sum_before").cast("bigint").alias("sum_before"),
+        F.when(F.col("n_before") > 0, F.col("sum_before") / F.col("n_before")).otherwise(0.0).alias("mean_before"),
     )
 
 

@@ -99,28 +99,30 @@ FROM employees
 """
 
 GUARD_DEPARTMENT = 10
-GUARD_NEW_SALARY = 9000
+GUARD_FACTOR = "1.50"
 GUARD_LIMIT = 5
 
 
-def guarded_update_of(employees: DataFrame, department_id: int = GUARD_DEPARTMENT, new_salary=GUARD_NEW_SALARY,
+def guarded_update_of(employees: DataFrame, department_id: int = GUARD_DEPARTMENT, factor: str = GUARD_FACTOR,
                       limit: int = GUARD_LIMIT) -> DataFrame:
-    """Set the salary of one department only if at most ``limit`` rows would change."""
-    out = rowchange.guarded_update(
-        employees, F.col("department_id") == department_id, {"salary": F.lit(new_salary)}, limit
-    )
+    """Multiply the salaries of one department by ``factor`` only if at most ``limit`` rows would change.
+
+    Rows without a salary count, and stay without one."""
+    wide = employees.withColumn("salary", F.col("salary").cast("decimal(10,2)"))
+    raised = F.round(F.col("salary") * F.lit(factor).cast("decimal(6,2)"), 2)
+    out = rowchange.guarded_update(wide, F.col("department_id") == department_id, {"salary": raised}, limit)
     return out.select("employee_id", "salary", "affected_count", "applied")
 
 
 def guarded_update(spark, root):
-    """Set department 10's salaries to 9000 only if at most 5 rows change; report the count."""
+    """Raise department 10's salaries by half only if at most 5 rows change; report the count."""
     return guarded_update_of(_emp(spark, root))
 
 
 GUARDED_UPDATE_SQL = """
 WITH c AS (SELECT count(*) FILTER (WHERE department_id = 10) AS n FROM employees)
 SELECT e.employee_id,
-       CASE WHEN e.department_id = 10 AND c.n <= 5 THEN CAST(9000 AS DECIMAL(8,2)) ELSE e.salary END AS salary,
+       CAST(CASE WHEN e.department_id = 10 AND c.n <= 5 THEN round(e.salary * 1.50, 2) ELSE e.salary END AS DECIMAL(10,2)) AS salary,
        c.n AS affected_count, c.n <= 5 AS applied
 FROM employees e, c
 """

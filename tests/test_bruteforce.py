@@ -134,7 +134,7 @@ def test_org_depth_cycles_and_dangling(spark):
 
 def test_running_sums_chunked_equals_window(spark, odd_dir):
     entries = read_table(spark, odd_dir, "ledger_entries").dropDuplicates(["entry_id"])
-    chunked = running_sums(entries, ["account_id"], ["entry_ts", "entry_id"], {"s": F.col("amount")}, rows_per_chunk=7)
+    chunked = running_sums(entries, ["account_id"], ["entry_ts", "entry_id"], {"s": F.col("amount")}, ranges=5)
     w = Window.partitionBy("account_id").orderBy("entry_ts", "entry_id").rowsBetween(Window.unboundedPreceding, 0)
     plain = entries.withColumn("s", F.sum(F.coalesce("amount", F.lit(0))).over(w))
     cols = ["entry_id", "s"]

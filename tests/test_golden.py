@@ -7,6 +7,7 @@ from tessera.functions.access import decision
 from tessera.functions.text import format_phone
 from tessera.operators.changelog import apply_changes, partial_undo
 from tessera.operators.ledger import post_entries
+from tessera.plans import row_changes, sales
 from tessera.plans.hr_reports import department_report_of, payroll_net_of
 from tessera.plans.intake import date_parse_filter_of, mixed_type_profile_of
 from tessera.plans.marks import marks_report_of
@@ -146,3 +147,23 @@ def test_department_report_example(spark):
     assert (it["employee_count"], it["total_salary"], it["average_salary"], it["average_score"]) == (
         3, Decimal("175000.00"), 58333.33, 82.33)
     assert (got[250]["employee_count"], got[250]["average_salary"], got[250]["average_score"]) == (0, 0.0, 0.0)
+
+
+def test_guarded_update_by_hand(spark):
+    staff = fixtures.employees(spark, [
+        {"employee_id": 1, "department_id": 10, "salary": "100.01"}, {"employee_id": 2, "department_id": 10},
+        {"employee_id": 3, "department_id": 20, "salary": 50}, {"employee_id": 4, "salary": 7}])
+    rows = lambda limit: {r[0]: (r[1], r[2], r[3]) for r in row_changes.guarded_update_of(staff, limit=limit).collect()}
+    assert rows(2) == {1: (Decimal("150.02"), 2, True), 2: (None, 2, True), 3: (Decimal(50), 2, True), 4: (Decimal(7), 2, True)}
+    assert rows(1) == {1: (Decimal("100.01"), 2, False), 2: (None, 2, False), 3: (Decimal(50), 2, False), 4: (Decimal(7), 2, False)}
+
+
+def test_tiered_pricing_by_hand(spark):
+    lines = spark.createDataFrame(
+        [(1, 1, "a", Decimal(50), 2), (1, 1, "a", Decimal(50), 2), (1, 2, "b", Decimal(120), 1), (2, 1, "a", None, 3), (2, 2, "a", Decimal(5), None),
+         (3, 1, "x", Decimal(100), 1)],
+        "invoice_id long, line_no int, product_code string, unit_price decimal(10,2), quantity int")
+    products = spark.createDataFrame([("a", 2.5), ("b", None)], "product_code string, weight_kg double")
+    got = {r[0]: tuple(r[1:]) for r in sales.tiered_pricing_of(lines, products).collect()}
+    assert got == {1: (Decimal(220), Decimal("0.20"), Decimal(176), 5.0, 12), 2: (Decimal(0), Decimal(0), Decimal(0), 0.0, 5),
+                   3: (Decimal(100), Decimal("0.10"), Decimal(90), 0.0, 5)}

@@ -45,12 +45,12 @@ def test_salary_periods_of_one_employee(spark):
     assert [r["valid_to"] and r["valid_to"].second for r in rows] == [3, 4, None]
 
 
-@pytest.mark.parametrize("rows_per_chunk", [1, 7, 1000])
-def test_running_values_do_not_depend_on_the_chunks(spark, rows_per_chunk):
+@pytest.mark.parametrize("ranges", [60, 9, 1, None])
+def test_running_values_do_not_depend_on_the_ranges(spark, ranges):
     rows = [(None if i % 5 == 0 else i % 3, None if i == 8 else i * i, i if i % 4 == 0 else None) for i in range(60)]
     df = spark.createDataFrame(rows, "k int, at long, v long")
-    sums = running_sums(df, ["k"], ["at"], {"s": F.col("v")}, rows_per_chunk=rows_per_chunk)
-    both = latest_before(sums, ["k"], ["at"], F.col("v"), "last", rows_per_chunk=rows_per_chunk).collect()
+    sums = running_sums(df, ["k"], ["at"], {"s": F.col("v")}, ranges=ranges)
+    both = latest_before(sums, ["k"], ["at"], F.col("v"), "last", ranges=ranges).collect()
     in_order = sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0))
     expected = set()
     for n, (k, at, v) in enumerate(in_order):

@@ -56,3 +56,14 @@ def test_year_filter_reaches_the_scan(spark, small_dir):
 def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _physical(hr_reports.department_payroll(spark, small_dir))
     assert "ReadSchema: struct<salary:decimal(8,2),department_id:bigint>" in plan
+
+
+def test_payloads_are_parsed_once(spark, small_dir):
+    jobs = [intake.payload_with_defaults, intake.missing_required_fields, intake.salary_cast_report, intake.salary_above_company_max,
+            intake.payload_typed_values, intake.mixed_type_profile, intake.drop_empty_values]
+    plans = {job.__name__: job(spark, small_dir) for job in jobs}
+    forms = intake._forms(spark, small_dir)
+    plans |= {"ingest": intake.ingest_payloads(forms), "contacts": intake.latest_contact_per_employee(forms)}
+    # One parse reads the text in two wrappings.
+    calls = {name: df._jdf.queryExecution().optimizedPlan().toString().count("from_json(") for name, df in plans.items()}
+    assert set(calls.values()) == {2}, calls
