@@ -4,17 +4,12 @@ The log holds data rows (INSERT, UPDATE, DELETE with the row image) interleaved
 transaction markers (SAVEPOINT, ROLLBACK_TO, COMMIT, ROLLBACK) from many sessions,
 ordered globally by ``seq``.  Three steps turn it into table states:
 
-Each resolution step is checkpointed in the shared folder: later steps read the
-resolved rows several times, and re-deriving them each time would multiply the plan.
-
 1. ``committed`` - a data row survives when the next COMMIT/ROLLBACK of its session is a
-   COMMIT.  The transaction number of a row is the count of end markers before it in
-   its session (a segmented prefix sum), so the outcome is an equi-join on
-   (session, transaction), not a per-session sort.
+   COMMIT.  That marker's ``seq`` names the transaction.
 2. ``partial_undo`` - a ROLLBACK_TO undoes the transaction's data rows after the latest
-   same-named SAVEPOINT (names compared ignoring case).  Undo intervals may overlap; a
-   data row is undone when the number of interval starts before it exceeds the number
-   of interval ends before it, again a prefix sum, so no row-by-interval pairs are formed.
+   same-named SAVEPOINT (names compared ignoring case).  A data row is undone when a later
+   ROLLBACK_TO of its transaction goes back to a savepoint before it, so the earliest savepoint
+   that later ones go back to decides, and no row-by-interval pairs are formed.
 3. ``apply_changes`` - replays surviving row images onto a snapshot per key in seq order
    (INSERT adds an absent key, UPDATE changes a present key, DELETE removes it).  Each range
    of the log is summed up on its own - last DELETE, the INSERT that counts after it, last
@@ -27,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.sequences import in_ranges, running_sums
+from tessera.operators.sequences import greatest_to_here, in_ranges, least_from_here
 from tessera.session import cut_lineage
 
 DATA_OPS = ("INSERT", "UPDATE", "DELETE")
@@ -39,73 +34,38 @@ def distinct_log(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["seq"])
 
 
-def with_transactions(log: DataFrame) -> DataFrame:
-    """Add ``txn``: the number of COMMIT/ROLLBACK rows before the row in its session.
-
-    An end marker belongs to the transaction it closes.  Expects distinct ``seq``.
-    """
-    is_end = F.when(F.col("op").isin(*END_OPS), F.lit(1)).otherwise(F.lit(0))
-    numbered = running_sums(log, ["session_id"], ["seq"], {"txn": is_end}, inclusive=False).withColumn(
-        "txn", F.col("txn").cast("long")
-    )
-    return cut_lineage(numbered)
-
-
-def transaction_outcomes(log_txn: DataFrame) -> DataFrame:
-    """(session_id, txn, outcome) for every closed transaction."""
-    return log_txn.where(F.col("op").isin(*END_OPS)).select("session_id", "txn", F.col("op").alias("outcome"))
-
-
 def committed_rows(log: DataFrame) -> DataFrame:
-    """All rows (data and savepoint markers) of transactions that ended in COMMIT, with ``txn``."""
-    log_txn = with_transactions(distinct_log(log))
-    outcomes = transaction_outcomes(log_txn).where(F.col("outcome") == "COMMIT").drop("outcome")
-    return log_txn.where(~F.col("op").isin(*END_OPS)).join(outcomes, ["session_id", "txn"], "left_semi")
+    """All rows (data and savepoint markers) of transactions that ended in COMMIT, with ``txn`` and their range of ``seq``."""
+    rows = cut_lineage(in_ranges(distinct_log(log), ["seq"]))
+    end = F.when(F.col("op").isin(*END_OPS), F.struct("seq", "op"))
+    ended = least_from_here(rows, ["session_id"], ["seq"], end, "_end")
+    return ended.where((F.col("_end.op") == "COMMIT") & ~F.col("op").isin(*END_OPS)).withColumn("txn", F.col("_end.seq")).drop("_end")
 
 
 def committed(log: DataFrame) -> DataFrame:
     """Data rows of committed transactions."""
-    return committed_rows(log).where(F.col("op").isin(*DATA_OPS))
+    return committed_rows(log).where(F.col("op").isin(*DATA_OPS)).drop("_range")
 
 
-def undo_intervals(rows: DataFrame) -> DataFrame:
-    """(session_id, txn, start, end) per ROLLBACK_TO that names an earlier SAVEPOINT of its transaction.
+def undone_from(rows: DataFrame) -> DataFrame:
+    """(txn, seq, start, _range) per ROLLBACK_TO that names an earlier SAVEPOINT of its transaction.
 
-    ``start`` is that savepoint's seq and ``end`` the ROLLBACK_TO's seq; rows strictly
-    between them are undone.
+    ``start`` is that savepoint's seq; the rows strictly between the two are undone.
     """
-    markers = rows.where(F.col("op").isin("SAVEPOINT", "ROLLBACK_TO") & F.col("savepoint").isNotNull()).withColumn(
-        "_name", F.lower(F.col("savepoint"))
-    )
-    w = Window.partitionBy("session_id", "txn", "_name").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    latest = markers.withColumn("start", F.max(F.when(F.col("op") == "SAVEPOINT", F.col("seq"))).over(w))
-    return latest.where((F.col("op") == "ROLLBACK_TO") & F.col("start").isNotNull()).select(
-        "session_id", "txn", "start", F.col("seq").alias("end")
-    )
+    markers = rows.where(F.col("op").isin("SAVEPOINT", "ROLLBACK_TO") & F.col("savepoint").isNotNull()).select(
+        "txn", F.lower("savepoint").alias("name"), "seq", "op", "_range")
+    saved = F.when(F.col("op") == "SAVEPOINT", F.col("seq"))
+    return greatest_to_here(markers, ["txn", "name"], ["seq"], saved, "start").where(
+        (F.col("op") == "ROLLBACK_TO") & F.col("start").isNotNull()).select("txn", "seq", "start", "_range")
 
 
 def partial_undo(log: DataFrame) -> DataFrame:
-    """Committed data rows that no ROLLBACK TO SAVEPOINT of their transaction undid.
-
-    Only transactions holding an undo interval go through the coverage prefix sum; the
-    data rows of all other committed transactions survive as they are.
-    """
-    rows = committed_rows(log)
-    intervals = undo_intervals(rows)
-    touched = intervals.select("session_id", "txn").distinct()
-    data = rows.where(F.col("op").isin(*DATA_OPS))
-    untouched = data.join(touched, ["session_id", "txn"], "left_anti")
-    events = (
-        intervals.select("session_id", "txn", F.col("start").alias("seq"), F.lit(1).alias("w"))
-        .unionByName(intervals.select("session_id", "txn", F.col("end").alias("seq"), F.lit(-1).alias("w")))
-        .groupBy("session_id", "txn", "seq")
-        .agg(F.sum("w").alias("w"))
-    )
-    candidates = data.join(touched, ["session_id", "txn"], "left_semi")
-    stream = candidates.withColumn("w", F.lit(0).cast("long")).unionByName(events, allowMissingColumns=True)
-    covered = running_sums(stream, ["session_id", "txn"], ["seq"], {"open_undos": F.col("w")}, inclusive=False)
-    kept = covered.where(F.col("op").isNotNull() & (F.col("open_undos") == 0)).drop("w", "open_undos")
-    return cut_lineage(untouched.unionByName(kept))
+    """Committed data rows that no ROLLBACK TO SAVEPOINT of their transaction undid; stored, as later steps read them often."""
+    rows = cut_lineage(committed_rows(log))
+    data = rows.where(F.col("op").isin(*DATA_OPS)).unionByName(undone_from(rows), allowMissingColumns=True)
+    seen = least_from_here(data, ["txn"], ["seq"], F.col("start"), "_undone_from")
+    kept = F.col("op").isNotNull() & (F.col("_undone_from").isNull() | (F.col("_undone_from") > F.col("seq")))
+    return cut_lineage(seen.where(kept).drop("start", "_undone_from", "_range"))
 
 
 def changes_by_range(changes: DataFrame, key: str = "employee_id", image: str = "salary", ranges: int | None = None) -> DataFrame:

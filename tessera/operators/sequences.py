@@ -37,14 +37,33 @@ def in_ranges(df: DataFrame, order: list[str], ranges: int | None = None) -> Dat
     return dealt.withColumn("_range", F.spark_partition_id())
 
 
-def _with_earlier_ranges(rows: DataFrame, keys: list[str], totals: dict[str, Column], combine) -> DataFrame:
-    """Add to every row the ``totals`` of its key's earlier ranges, merged by the aggregate ``combine``."""
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    before = rows.groupBy(*keys, "_range").agg(*[total.alias(name) for name, total in totals.items()]).select(
+def _with_other_ranges(rows: DataFrame, keys: list[str], totals: dict[str, Column], combine, later: bool = False) -> DataFrame:
+    """Add to every row the ``totals`` of its key's earlier (or ``later``) ranges, merged by the aggregate ``combine``."""
+    order = F.col("_range").desc() if later else F.col("_range")
+    others = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    merged = rows.groupBy(*keys, "_range").agg(*[total.alias(name) for name, total in totals.items()]).select(
         *[F.col(k).alias(f"_key{i}") for i, k in enumerate([*keys, "_range"])],
-        *[combine(name).over(earlier).alias(name) for name in totals])
+        *[combine(name).over(others).alias(name) for name in totals])
     same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate([*keys, "_range"])]
-    return rows.join(before, same).drop(*[f"_key{i}" for i in range(len(same))])
+    return rows.join(merged, same).drop(*[f"_key{i}" for i in range(len(same))])
+
+
+def greatest_to_here(rows: DataFrame, keys: list[str], order: list[str], value: Column, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among the key's rows up to each row.  ``rows`` is a stored result of ``in_ranges``."""
+    return _extreme(rows, keys, [F.col(c) for c in order], value, name, F.max, later=False)
+
+
+def least_from_here(rows: DataFrame, keys: list[str], order: list[str], value: Column, name: str) -> DataFrame:
+    """Add ``name``: the least ``value`` among the key's rows from each row on.  ``rows`` is a stored result of ``in_ranges``."""
+    return _extreme(rows, keys, [F.col(c).desc() for c in order], value, name, F.min, later=True)
+
+
+def _extreme(rows, keys, order, value, name, combine, later):
+    here = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    both = _with_other_ranges(rows.withColumn("_own", value), keys, {"_others": combine("_own")}, combine, later)
+    pick = F.least if later else F.greatest
+    # ``least`` and ``greatest`` leave out NULLs.
+    return both.withColumn(name, pick(combine("_own").over(here), F.col("_others"))).drop("_own", "_others")
 
 
 def running_sums(df: DataFrame, keys: list[str], order: list[str], values: dict[str, Column],
@@ -57,7 +76,7 @@ def running_sums(df: DataFrame, keys: list[str], order: list[str], values: dict[
     own = {name: f"_v{i}" for i, name in enumerate(values)}
     rows = cut_lineage(in_ranges(df.withColumns({own[name]: F.coalesce(value, F.lit(0)) for name, value in values.items()}), order, ranges))
     so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    rows = _with_earlier_ranges(rows, keys, {f"_before{v}": F.sum(v) for v in own.values()}, F.sum)
+    rows = _with_other_ranges(rows, keys, {f"_before{v}": F.sum(v) for v in own.values()}, F.sum)
     sums = {name: F.sum(v).over(so_far) + F.coalesce(f"_before{v}", F.lit(0)) for name, v in own.items()}
     return rows.withColumns({name: total if inclusive else total - F.col(own[name]) for name, total in sums.items()}).drop(
         "_range", *own.values(), *[f"_before{v}" for v in own.values()])
@@ -69,7 +88,7 @@ def latest_before(df: DataFrame, keys: list[str], order: list[str], value: Colum
     placed = F.when(value.isNotNull(), F.struct(*order, value.alias("_value")))
     rows = cut_lineage(in_ranges(df.withColumn("_placed", placed), order, ranges))
     previous = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = _with_earlier_ranges(rows, keys, {"_before": F.max("_placed")}, F.max)
+    rows = _with_other_ranges(rows, keys, {"_before": F.max("_placed")}, F.max)
     return rows.withColumn(name, F.coalesce(F.max("_placed").over(previous), F.col("_before"))["_value"]).drop(
         "_range", "_placed", "_before")
 
