@@ -64,6 +64,12 @@ def store_as_table(spark: SparkSession, df: DataFrame, name: str, location: str,
     df.write.insertInto(name)
 
 
+def set_column_default(spark: SparkSession, table: str, column: str, value) -> None:
+    """Change the default that later inserts into ``table`` get for ``column``; stored rows stay as they are."""
+    literal = "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)
+    spark.sql(f"ALTER TABLE {table} ALTER COLUMN {column} SET DEFAULT {literal}")
+
+
 def swap_in(spark: SparkSession, new_name: str, name: str) -> str | None:
     """Give table ``new_name`` the name ``name``; an existing ``name`` is retired, not dropped.
 

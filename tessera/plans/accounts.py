@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import trim_ws
 from tessera.operators.ledger import cents_to_money, post_entries, post_prepared, prepare_entries
+from tessera.operators.quality import splittable
 from tessera.operators.sequences import running_sums
 from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
@@ -203,33 +204,27 @@ FROM m GROUP BY account_id, month""")
 
 
 def nested_layout(accounts: DataFrame, block_size: int = 1000) -> DataFrame:
-    """Accounts held as nested lists: region -> branch -> block of accounts.
+    """Accounts as nested lists: per region and block a list of branches, each with its list of accounts.
 
-    Each (region, branch) list is cut into hash blocks of about ``block_size`` accounts
-    (the block count per branch comes from a grouped count), so no single row or task
-    ever holds a whole branch.  Within a block, accounts are sorted by account_id.
+    A region is dealt into blocks of about ``block_size`` accounts, so no row or task ever holds
+    a whole region.  Branches are sorted by number, their accounts by id.
     """
-    counts = accounts.groupBy("region_no", "branch_no").agg(F.count(F.lit(1)).alias("_n"))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / block_size)).cast("int")
-    keyed = accounts.join(counts, ["region_no", "branch_no"]).withColumn(
-        "block", F.pmod(F.xxhash64("account_id"), blocks).cast("int")
-    )
+    counts = splittable(accounts.groupBy("region_no").agg(F.ceil(F.count(F.lit(1)) / block_size).alias("_blocks")))
+    keyed = accounts.join(counts, "region_no").withColumn("block", F.pmod(F.xxhash64("account_id"), "_blocks").cast("int"))
     record = F.struct("account_id", "holder_name", F.trim(F.col("account_type")).alias("account_type"), "opening_balance")
-    return keyed.groupBy("region_no", "branch_no", "block").agg(F.array_sort(F.collect_list(record)).alias("accounts"))
+    branches = keyed.groupBy("region_no", "block", "branch_no").agg(F.array_sort(F.collect_list(record)).alias("accounts"))
+    return branches.groupBy("region_no", "block").agg(F.array_sort(F.collect_list(F.struct("branch_no", "accounts"))).alias("branches"))
 
 
 def flatten_layout(nested: DataFrame) -> DataFrame:
-    """Back from the nested layout to one row per account."""
-    return nested.select("region_no", "branch_no", F.inline("accounts"))
+    """Back from the nested layout to one row per account, other columns kept."""
+    kept = [c for c in nested.columns if c != "branches"]
+    return nested.select(*kept, F.inline("branches")).select(*kept, "branch_no", F.inline("accounts"))
 
 
 def bank_nested_layout(spark, root):
-    """Nested region/branch layout with single-path reads: first and last account of each block."""
+    """Accounts held as nested lists and flattened back, each with what single paths read in its block:
+    the number of branches and the first account of the first branch."""
     nested = nested_layout(_accounts(spark, root))
-    return nested.select(
-        "region_no", "branch_no", "block",
-        F.size("accounts").alias("n_accounts"),
-        F.get("accounts", 0)["account_id"].alias("first_account_id"),
-        F.element_at("accounts", -1)["account_id"].alias("last_account_id"),
-        "accounts",
-    )
+    first = F.col("branches")[0]["accounts"][0]["account_id"]
+    return flatten_layout(nested.select("*", F.size("branches").alias("block_branches"), first.alias("block_first_account_id")))

@@ -12,10 +12,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import changelog as CL
+from tessera.operators.quality import splittable
 from tessera.operators.sequences import latest_before, running_sums
 from tessera.session import cut_lineage, new_output_dir, work_dir, write_parquet
 from tessera.sources.tables import read_table
@@ -141,17 +142,21 @@ GROUP BY employee_id
 """
 
 
-def salary_periods(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each salary that ``changes`` gave an employee, with the period it was in force.
+def acting_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes that have an effect: an INSERT of someone absent, an UPDATE or DELETE of someone present.
 
-    Whether a change acts depends on the employee being on file, which the latest INSERT or
-    DELETE before it decides, else ``base``."""
+    The latest INSERT or DELETE before a change decides whether its employee is on file, else ``base``."""
     named = changes.where("employee_id is not null").select("employee_id", "seq", "op", "salary", "op_ts")
     decides = F.when(F.col("op") != "UPDATE", F.col("op"))
     placed = cut_lineage(latest_before(named, ["employee_id"], ["seq"], decides, "last_op"))
-    on_file = base.select("employee_id").distinct().withColumn("on_file", F.lit(True))
+    on_file = splittable(base.select("employee_id").distinct()).withColumn("on_file", F.lit(True))
     present = F.coalesce(F.col("last_op") == "INSERT", F.col("on_file"), F.lit(False))
-    acting = placed.join(on_file, "employee_id", "left").where((F.col("op") == "INSERT") != present).drop("last_op", "on_file")
+    return placed.join(on_file, "employee_id", "left").where((F.col("op") == "INSERT") != present).drop("last_op", "on_file")
+
+
+def salary_periods(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each salary that ``changes`` gave an employee, with the period it was in force."""
+    acting = acting_changes(base, changes)
     numbered = cut_lineage(running_sums(acting, ["employee_id"], ["seq"], {
         "place": F.lit(1), "version": F.when(F.col("op") != "DELETE", 1)}))
     following = numbered.select("employee_id", (F.col("place") - 1).alias("place"), F.col("op_ts").alias("valid_to"))
@@ -173,3 +178,34 @@ a AS (SELECT *, lead(op_ts) OVER (PARTITION BY employee_id ORDER BY seq) AS vali
 SELECT employee_id, row_number() OVER (PARTITION BY employee_id ORDER BY seq) AS version, seq, salary, op_ts AS valid_from, valid_to
 FROM a WHERE op <> 'DELETE'
 """
+
+
+def workforce_months(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Headcount, people who joined and left, and total salary per month, from the first change's month to the last one's.
+
+    Each change adds what it alters to its month, and the months' sums are added up from ``base`` on.
+    """
+    acting = latest_before(acting_changes(base, changes), ["employee_id"], ["seq"], F.struct("op", "salary"), "last")
+    paid = splittable(base.groupBy("employee_id").agg(F.max("salary").alias("first_salary")))
+    before = F.when(F.col("last").isNull(), F.col("first_salary")).when(F.col("last.op") != "DELETE", F.col("last.salary"))
+    after = F.when(F.col("op") != "DELETE", F.col("salary"))
+    month = F.trunc("op_ts", "month").alias("month")
+    altered = acting.join(paid, "employee_id", "left").groupBy("employee_id", month).agg(
+        F.sum(F.when(F.col("op") == "INSERT", 1).when(F.col("op") == "DELETE", -1).otherwise(0)).alias("came"),
+        F.sum(F.coalesce(after, F.lit(0)) - F.coalesce(before, F.lit(0))).alias("raised"))
+    monthly = altered.groupBy("month").agg(
+        F.count_if(F.col("came") > 0).alias("joined"), F.count_if(F.col("came") < 0).alias("departed"), F.sum("raised").alias("raised"))
+    months = changes.agg(F.trunc(F.min("op_ts"), "month").alias("low"), F.max("op_ts").cast("date").alias("high")).where(
+        "low is not null").select(F.explode(F.expr("sequence(low, high, interval 1 month)")).alias("month"))
+    start = base.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("salary"), F.lit(0)).alias("total"))
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)  # a row per month
+    none = F.lit(0).cast("long")
+    filled = months.join(monthly, "month", "left").withColumns({"joined": F.coalesce("joined", none), "departed": F.coalesce("departed", none)})
+    return filled.select(
+        "month", (start.select("n").scalar() + F.sum(F.col("joined") - F.col("departed")).over(so_far)).alias("headcount"), "joined", "departed",
+        (start.select("total").scalar() + F.sum(F.coalesce("raised", F.lit(0))).over(so_far)).cast("decimal(20,2)").alias("total_salary"))
+
+
+def workforce_by_month(spark, root):
+    """Monthly history of the workforce from the surviving changes."""
+    return workforce_months(read_table(spark, root, "employees"), CL.partial_undo(_log(spark, root)))

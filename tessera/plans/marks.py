@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.bands import band
-from tessera.operators.sequences import until_first
+from tessera.operators.sequences import running_sums, until_first
+from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 
@@ -118,3 +119,31 @@ SELECT student_id, count(*) AS n_marks, product(mark) AS product,
        CASE WHEN min(mark) = 0 THEN 0.0 ELSE pow(2, avg(log2(greatest(mark, 1)))) END AS geometric_mean
 FROM (SELECT DISTINCT * FROM marks) m WHERE mark BETWEEN 0 AND 100 GROUP BY student_id
 """
+
+
+def term_rankings_of(marks: DataFrame) -> DataFrame:
+    """Per student and term: mean mark, rank within the term and change since the student's previous term.
+
+    Ranks come from the number of students per distinct mean, so no task sees all students of a term.
+    """
+    given = marks.dropDuplicates().where("mark is not null")
+    means = cut_lineage(given.groupBy("student_id", "term").agg((F.sum("mark") / F.count("mark")).alias("mean")))
+    sizes = means.groupBy("term", "mean").agg(F.count(F.lit(1)).alias("n")).withColumn("order", -F.col("mean"))
+    above = running_sums(sizes, ["term"], ["order"], {"above": F.col("n")}, inclusive=False)
+    previous = F.lag("mean").over(Window.partitionBy("student_id").orderBy("term"))
+    return means.withColumn("change", F.col("mean") - previous).join(above, ["term", "mean"]).select(
+        "student_id", "term", "mean", (F.col("above") + 1).cast("bigint").alias("term_rank"), "change")
+
+
+def term_rankings(spark, root):
+    """All students ranked within each term by mean mark, with the change since their previous term."""
+    return term_rankings_of(_marks(spark, root))
+
+
+TERM_RANKINGS_SQL = """
+WITH m AS (SELECT student_id, term, CAST(sum(mark) AS DOUBLE) / count(*) AS mean
+           FROM (SELECT DISTINCT * FROM marks) WHERE mark IS NOT NULL GROUP BY student_id, term)
+SELECT student_id, term, mean, rank() OVER (PARTITION BY term ORDER BY mean DESC) AS term_rank,
+       mean - lag(mean) OVER (PARTITION BY student_id ORDER BY term) AS change
+FROM m
+"""

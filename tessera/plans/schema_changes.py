@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import schema as S
-from tessera.session import new_output_dir
+from tessera.session import cut_lineage, new_output_dir
 from tessera.sources.tables import read_table
 
 STATUS_DEFAULT = "ACTIVE"
@@ -39,10 +39,11 @@ def rewrite_employees(spark: SparkSession, employees: DataFrame, table: str, loc
 
 
 def employees_schema_change(spark, root):
-    """Rewrite employees under the next schema in a new table and swap it in by name."""
+    """Store employees as a table, rewrite it under the next schema and swap the new one in under its name."""
     name = f"employees_{uuid.uuid4().hex[:12]}"
-    location = new_output_dir(spark, "employees_schema_change") + "/employees"
-    return rewrite_employees(spark, read_table(spark, root, "employees"), name, location)
+    location = new_output_dir(spark, "employees_schema_change")
+    S.store_as_table(spark, read_table(spark, root, "employees"), name, location + "/before")
+    return rewrite_employees(spark, spark.table(name), name, location + "/employees")
 
 
 EMPLOYEES_SCHEMA_CHANGE_SQL = """
@@ -52,6 +53,37 @@ SELECT employee_id, first_name, last_name, email, phone_number AS phone, hire_da
 FROM employees
 """
 
+
+def archive_employees(spark: SparkSession, backup: DataFrame, employees: DataFrame, table: str, location: str) -> DataFrame:
+    """Store ``backup`` as the archive ``table`` with new columns, then insert the employees it lacks.
+
+    Rows of the backup get their salary band; rows inserted later get the new default 'Medium'.
+    """
+    band = F.when(F.col("salary") < 5000, "Low").when(F.col("salary") <= 10000, "Medium").otherwise("High")
+    extended = S.add_columns(backup, {"created_by": "string", "created_date": "date"})
+    S.store_as_table(spark, S.backfill_column(extended, "salary_band", band, "string"), table, location)
+    S.set_column_default(spark, table, "salary_band", "Medium")
+    # Stored first: a table can't be read while rows are inserted into it.
+    missing = cut_lineage(employees.join(backup.select("employee_id"), "employee_id", "left_anti").select(*employees.columns))
+    spark.sql(f"INSERT INTO {table} ({', '.join(employees.columns)}) SELECT * FROM {{missing}}", missing=missing)
+    return spark.table(table)
+
+
+def employee_archive(spark, root):
+    """The employee backup as an archive with new columns and the employees it lacked."""
+    name = f"employee_archive_{uuid.uuid4().hex[:12]}"
+    location = new_output_dir(spark, "employee_archive") + "/archive"
+    return archive_employees(spark, read_table(spark, root, "employees_backup"), read_table(spark, root, "employees"), name, location)
+
+
+EMPLOYEE_ARCHIVE_SQL = """
+SELECT *, CAST(NULL AS VARCHAR) AS created_by, CAST(NULL AS DATE) AS created_date,
+       CASE WHEN salary < 5000 THEN 'Low' WHEN salary <= 10000 THEN 'Medium' ELSE 'High' END AS salary_band
+FROM employees_backup
+UNION ALL
+SELECT *, NULL, NULL, 'Medium' FROM employees WHERE employee_id NOT IN (SELECT employee_id FROM employees_backup)
+"""
+
 # Tables counted by the load summary, and the load batch size.
 LOAD_TABLES = ["employees", "departments", "emp_changes", "ledger_entries", "invoice_lines"]
 LOAD_BATCH_SIZE = 10000

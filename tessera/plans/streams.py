@@ -13,8 +13,9 @@ from tessera.streaming.requests import run_request_audit_stream
 
 
 def stream_source(root: str, name: str) -> str:
-    """A path pattern for a table stored as one file or as a folder of files."""
-    return table_path(root, name) + "*"
+    """A path pattern that only this table matches, stored as one file or as a folder of files."""
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def ledger_stream_balances(spark, root):

@@ -4,6 +4,8 @@ best-paid department and departments with a wide pay spread."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window, SparkSession
 from pyspark.sql import functions as F
 
@@ -220,3 +222,23 @@ FROM (SELECT *, 'starts_j' AS test FROM employees WHERE left(first_name, 1) = 'J
       UNION ALL SELECT *, 'has_clerk' FROM employees WHERE strpos(job_id, 'CLERK') > 0) t
 GROUP BY employee_id
 """
+
+
+def service_anniversaries_of(employees: DataFrame, as_of: dt.date = dt.date(2025, 12, 31), step: int = 5) -> DataFrame:
+    """Every ``step``-th anniversary of each hire date up to ``as_of``; 29 February falls on the 28th in other years."""
+    reached = F.lit(as_of.year) - F.year("hire_date")
+    years = employees.where(reached >= step).select("employee_id", "hire_date", F.explode(F.sequence(F.lit(step), reached, F.lit(step))).alias("years"))
+    return years.select("employee_id", "years", F.add_months("hire_date", F.col("years") * 12).alias("anniversary")).where(
+        F.col("anniversary") <= as_of)
+
+
+def service_anniversaries(spark, root):
+    """Every fifth anniversary of service that an employee has reached, for long-service awards."""
+    return service_anniversaries_of(_emp(spark, root))
+
+
+SERVICE_ANNIVERSARIES_SQL = """
+SELECT employee_id, CAST(y AS INTEGER) AS years, CAST(hire_date + to_years(CAST(y AS INTEGER)) AS DATE) AS anniversary
+FROM employees, generate_series(5, 200, 5) t(y)
+WHERE hire_date + to_years(CAST(y AS INTEGER)) <= DATE '2025-12-31'
+"""

@@ -13,10 +13,14 @@ Transactions without an end have no effect until they end.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.changelog import apply_changes, partial_undo
+from tessera.session import write_parquet
 from tessera.sources.tables import EMP_CHANGES_SCHEMA
 from tessera.streaming.epochs import EpochStore
 
@@ -115,8 +119,8 @@ def run_changelog_stream(spark: SparkSession, source: str, base: DataFrame, work
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Read change-log rows from ``source`` as a stream until caught up and return the current table.
 
-    Progress lives in ``<work_dir>/checkpoint``; the current table is also written to
-    ``<work_dir>/table`` as the sink.
+    Progress lives in ``<work_dir>/checkpoint``.  Each run writes the current table to a folder of its
+    own under ``<work_dir>/table``, named by the time: the last one with a ``_SUCCESS`` file is current.
     """
     store = EpochStore(spark, f"{work_dir}/state")
     reader = spark.readStream.schema(EMP_CHANGES_SCHEMA)
@@ -130,4 +134,5 @@ def run_changelog_stream(spark: SparkSession, source: str, base: DataFrame, work
         .start()
     )
     query.awaitTermination()
-    return current_table(store, base)
+    version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    return write_parquet(current_table(store, base), f"{work_dir}/table/{version}")

@@ -203,8 +203,9 @@ def test_token_palindromes_match_python(spark, small_dir, odd_dir, which):
 def test_nested_layout_round_trip(spark, odd_dir):
     accounts = read_table(spark, odd_dir, "accounts")
     nested = acct.nested_layout(accounts, block_size=50)
-    assert nested.agg(F.max(F.size("accounts"))).first()[0] <= 200
+    held = F.aggregate("branches", F.lit(0), lambda n, b: n + F.size(b["accounts"]))
+    assert nested.agg(F.max(held)).first()[0] <= 200
     flat = acct.flatten_layout(nested).select("account_id", "region_no", "branch_no")
     assert Counter(spark_rows(flat)[1]) == Counter(spark_rows(accounts.select("account_id", "region_no", "branch_no"))[1])
     report = acct.bank_nested_layout(spark, odd_dir)
-    assert report.agg(F.sum("n_accounts")).first()[0] == accounts.count()
+    assert report.count() == accounts.count() and report.where("block_first_account_id is null").count() == 0

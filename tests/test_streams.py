@@ -68,3 +68,31 @@ def test_registered_stream_jobs_run_on_table_files(spark, small_dir):
     assert_same(streams.request_audit_stream(spark, small_dir), small_dir, streams.REQUEST_AUDIT_STREAM_SQL)
     assert streams.ledger_stream_balances(spark, small_dir).count() > 0
     assert streams.changelog_stream_apply(spark, small_dir).count() > 0
+
+
+def test_streams_go_on_with_new_files_after_a_stop(spark, odd_dir, scratch):
+    """Half of the files are read, the stream ends, the rest arrives, and the restarted stream sees all."""
+    tables = {t: read_table(spark, odd_dir, t) for t in ("emp_changes", "employees", "ledger_entries", "accounts", "access_requests")}
+    runs = {
+        "emp_changes": lambda source, work: run_changelog_stream(spark, source, tables["employees"], work),
+        "ledger_entries": lambda source, work: run_ledger_stream(spark, source, tables["accounts"], work),
+        "access_requests": lambda source, work: run_request_audit_stream(spark, source, work),
+    }
+    for name, run in runs.items():
+        folder, work = os.path.join(scratch, f"stop_{name}"), os.path.join(scratch, f"stop_{name}_work")
+        late = F.col("received_at" if "received_at" in tables[name].columns else "requested_at") > F.lit("2025-01-01").cast("timestamp_ntz")
+        tables[name].where(~late).write.parquet(os.path.join(folder, "part1"))
+        run(os.path.join(folder, "part*"), work)
+        tables[name].where(late).write.parquet(os.path.join(folder, "part2"))
+        whole = run(os.path.join(folder, "part*"), work)
+        _same(whole, run(os.path.join(folder, "part*"), os.path.join(scratch, f"whole_{name}_work")))
+    # The change log's sink holds one finished table per run.
+    assert len(os.listdir(os.path.join(scratch, "stop_emp_changes_work", "table"))) == 2
+
+
+def test_stream_source_leaves_out_neighbours(spark, small_dir, scratch):
+    folder = os.path.join(scratch, "neighbours")
+    rows = spark.range(3)
+    rows.write.parquet(folder + "/log.parquet")
+    rows.write.parquet(folder + "/log.parquet_old")
+    assert spark.read.parquet(streams.stream_source(folder, "log")).count() == 3
