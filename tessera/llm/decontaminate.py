@@ -11,7 +11,8 @@ item of fewer than 13 words is looked up as a whole; an item without words match
 NULL texts have no words.  Items with the same id count as one item.
 
 The benchmark is the stated query set: it is sent to the executors in blocks of at most
-``BLOCK_WORDS`` words, each block searched against all documents.
+``BLOCK_WORDS`` words, each block searched against all documents.  A block takes about 340 bytes of
+memory a word, 140 MB in all, on the driver and in every Python worker.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from tessera.session import cut_lineage
 
 WINDOW = 13
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 400_000
 MATCHES = "array<struct<item_id:string,start:int,words:int>>"
 
 #: Bytes to words: A-Z to lower case, other ASCII characters but digits and letters to blanks.

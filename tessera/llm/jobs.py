@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, decontaminate, licenses, line_dedup, quality, search, secret_scan, sharding, simhash, token_files, toxicity, warc
-from tessera.session import new_output_dir
+from tessera.session import new_output_dir, work_dir
 from tessera.sources import read_table
 
 N_SHARDS = 16
@@ -50,8 +50,8 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, root: str) -> DataFrame:
-    """Secrets in every document, found through a fresh ledger of text blobs."""
-    found = secret_scan.scan_history(read_table(spark, root, "documents"), new_output_dir(spark, "secret_ledger"))
+    """Secrets in every document, found through a ledger of text blobs that lasts if ``spark.tessera.workDir`` is set."""
+    found = secret_scan.scan_history(read_table(spark, root, "documents"), work_dir(spark, "secret_ledger"))
     spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
     return found.select(

@@ -32,25 +32,31 @@ REVISIT_BYTES = 100
 #: The skippable frame that holds the dictionary.
 DICTIONARY_MAGIC = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
-#: The dictionary is trained on at most so many payloads, and on the first bytes of each.
+#: The dictionary is trained on at most so many records, each with at most so many characters of payload.
 SAMPLE_PAGES = 1000
-SAMPLE_BYTES = 16 << 10
+SAMPLE_CHARS = 16 << 10
 LEVEL = 3
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def train_dictionary(pages: DataFrame) -> bytes:
-    """A dictionary for the payloads in ``html``; empty if they are too few or too short to train one."""
+def train_dictionary(pages: DataFrame, date: str) -> bytes:
+    """A dictionary for the records of ``pages``; empty if they are too few or too short to train one.
+
+    Of a long page a piece is taken that may lie anywhere in it.
+    """
     share = min(1.0, SAMPLE_PAGES / max(pages.count(), 1))
-    sample = pages.where("html is not null").sample(share, seed=3).limit(SAMPLE_PAGES)
-    payloads = [r[0].encode() for r in sample.select(F.substring("html", 1, SAMPLE_BYTES)).collect()]
+    start = 1 + F.pmod(F.xxhash64("url", "page_id"), F.greatest(F.char_length("html") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int")
+    sample = pages.where("html is not null").sample(share, seed=3).limit(SAMPLE_PAGES).select(
+        "page_id", "url", F.substring("html", start, F.lit(SAMPLE_CHARS)))
+    pieces = ((page, url, piece.encode()) for page, url, piece in sample.collect())
+    records = [record(page, url, piece, hashlib.sha256(piece).hexdigest(), None, date) for page, url, piece in pieces]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, [p for p in payloads if p]).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
     except zstandard.ZstdError:
         return b""
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, first: int | None, date: str) -> bytes:
+def record(page_id: int | str | None, url: str | None, payload: bytes, digest: str, first: int | str | None, date: str) -> bytes:
     """One WARC/1.1 record: a response, or a revisit of page ``first``."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if first is not None else http + payload
@@ -80,9 +86,11 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     alike = cut_lineage(pages.where(F.octet_length("html") >= REVISIT_BYTES).groupBy(digest.alias("_digest")).agg(
         F.min("page_id").alias("_first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     marked = pages.select("page_id", "url", payload.alias("html"), digest.alias("_digest")).join(alike, "_digest", "left").select(
-        "page_id", "url", "html", F.when(F.col("page_id") != F.col("_first"), F.col("_first")).alias("first"))
-    trained = pages.sparkSession.sparkContext.broadcast(train_dictionary(pages))
+        # As text: pandas would round large ids in a column with NULLs.
+        F.col("page_id").cast("string").alias("page_id"), "url", "html",
+        F.when(F.col("page_id") != F.col("_first"), F.col("_first")).cast("string").alias("first"))
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    trained = pages.sparkSession.sparkContext.broadcast(train_dictionary(pages, date))
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = zstandard.ZstdCompressionDict(trained.value)
@@ -95,9 +103,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             for frame in frames:
                 for page, url, html, first in frame.astype(object).where(frame.notna(), None).itertuples(index=False):
                     body = html.encode()
-                    out.write(packer.compress(record(
-                        None if page is None else int(page), url, body, hashlib.sha256(body).hexdigest(),
-                        None if first is None else int(first), date)))
+                    out.write(packer.compress(record(page, url, body, hashlib.sha256(body).hexdigest(), first, date)))
                     n += 1
         if n:
             yield pd.DataFrame({"archive": [name], "n_records": [n]})
@@ -165,4 +171,5 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def _frame(rows: list[dict]) -> pd.DataFrame:
-    return pd.DataFrame(rows).astype({"page_id": "Int64", "refers_to": "Int64"})
+    exact = {name: pd.array([r[name] for r in rows], dtype="Int64") for name in ("page_id", "refers_to")}
+    return pd.DataFrame(rows).assign(**exact)
