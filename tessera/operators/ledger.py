@@ -1,13 +1,19 @@
-"""Sequential posting of account entries with rejections.
+"""Posting of account entries with rejections.
 
 A withdrawal is accepted only if it does not overdraw the balance *as it stands after
-earlier rejections*, so no window sum can compute it.  Entries are hash-partitioned by
-account and sorted by (account, entry_ts, entry_id) inside each partition; a
-``mapInPandas`` pass then walks the sorted stream batch by batch, carrying the current
-account and balance across Arrow batches.  Memory stays bounded however many entries
-an account has.  Within a batch the work is vectorised: a running sum gives every
-balance directly, and a Python loop runs only inside the sub-chunk of 2048 entries where
-an overdraft can occur, from that entry on.  Amounts travel as integer cents, so posting is exact.
+earlier rejections*, so no window sum can compute it.  All entries, sorted by account and
+posting order, are cut into ranges of about equal row count, and every range is posted in
+its own task, however many entries one account has.
+
+Only an account that goes on from one range into the next needs to know its balance there.
+Its entries are summed up in blocks of ``BLOCK``: the block's net movement, and the least
+balance that covers all its withdrawals.  One pass over an account's blocks carries the
+balance along; it looks at single entries only in blocks that the balance does not cover.
+
+Posting streams through Arrow batches, so memory stays bounded.  Within a batch the work is
+vectorised: a running sum gives every balance directly, and a Python loop runs only inside
+the sub-chunk of 2048 entries where an overdraft can occur, from that entry on.  Amounts
+travel as integer cents, so posting is exact.
 """
 
 from __future__ import annotations
@@ -18,10 +24,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import trim_ws
+from tessera.operators.sequences import in_ranges
 from tessera.session import cut_lineage
 
 # The poster runs in Python workers; shipping this module's functions by value means
@@ -30,16 +37,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 KNOWN_KINDS = ("deposit", "withdraw")
 
-POSTED_SCHEMA = "entry_id bigint, account_id string, entry_ts timestamp_ntz, accepted boolean, reason string, balance_cents bigint"
+POSTED_SCHEMA = "entry_id bigint, account_id string, entry_ts timestamp_ntz, accepted boolean, reason string, balance_cents bigint, moved_cents bigint"
 
 REASON_OK = "ok"
 REASON_UNKNOWN = "unknown_kind"
 REASON_NON_POSITIVE = "non_positive"
 REASON_INSUFFICIENT = "insufficient"
 
-
 SUB_CHUNK = 2048
 
+# Entries summed up in one row where an account goes on into another range.
+BLOCK = 512
+BLOCK_SCHEMA = "account_id string, _range int, place long, opening_cents long, net long, need long, moves binary"
+START_SCHEMA = "account_id string, _range int, start_cents long"
+NEEDS_NOTHING = np.iinfo(np.int64).min
+
 
 def _post_run(kind: np.ndarray, cents: np.ndarray, valid: np.ndarray, start: int):
     """Post consecutive entries of one account from balance ``start``; returns (accepted, reasons, balances).
@@ -88,51 +100,90 @@ def _post_block(kind: np.ndarray, cents: np.ndarray, valid: np.ndarray, start: i
     return np.concatenate(acc), np.concatenate(rea), np.concatenate(bal)
 
 
-def _poster(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Post rows sorted by (account, chunk, entry_ts, entry_id), carrying the balance across batches.
+def _runs(accounts: np.ndarray) -> list[tuple[int, int]]:
+    """(start, end) of each run of equal account ids."""
+    cuts = np.flatnonzero(accounts[1:] != accounts[:-1]) + 1
+    return list(zip([0, *cuts], [*cuts, len(accounts)]))
 
-    The balance restarts from ``opening_cents`` when the account changes and grows by
-    ``chunk_gap`` when a new chunk of the same account starts (the movement of the
-    entries between chunks, posted elsewhere).
-    """
+
+def _amounts(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Kinds, amounts in cents (NULL as 0) and whether each entry may count."""
+    kinds = pdf["kind"].to_numpy()
+    cents = pdf["amount_cents"].fillna(0).to_numpy(dtype=np.int64)
+    return kinds, cents, (cents > 0) & np.isin(kinds, KNOWN_KINDS)
+
+
+def _poster(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Post one range, sorted by account and posting order; every account starts from ``start_cents``."""
     current, balance = None, 0
     for pdf in batches:
         if pdf.empty:
             continue
         accounts = pdf["account_id"].to_numpy()
-        chunks = pdf["_chunk"].to_numpy(dtype=np.int64)
-        gaps = pdf["chunk_gap"].to_numpy(dtype=np.int64)
-        kinds = pdf["kind"].to_numpy()
-        cents = pdf["amount_cents"].fillna(0).to_numpy(dtype=np.int64)
-        valid = (pdf["amount_cents"].notna() & (pdf["amount_cents"] > 0)).to_numpy() & np.isin(kinds, KNOWN_KINDS)
-        opening = pdf["opening_cents"].to_numpy(dtype=np.int64)
-        acc_out = np.zeros(len(pdf), dtype=bool)
-        reason_out = np.empty(len(pdf), dtype=object)
-        bal_out = np.zeros(len(pdf), dtype=np.int64)
-        # Boundaries of runs of equal (account, chunk) inside this batch.
-        change = np.flatnonzero((accounts[1:] != accounts[:-1]) | (chunks[1:] != chunks[:-1])) + 1
-        starts = np.concatenate(([0], change))
-        ends = np.concatenate((change, [len(pdf)]))
-        for s, e in zip(starts, ends):
-            run = (accounts[s], chunks[s])
-            if current is None or run[0] != current[0]:
-                balance = int(opening[s]) + int(gaps[s])
-            elif run[1] != current[1]:
-                balance += int(gaps[s])
-            current = run
-            a, r, b = _post_block(kinds[s:e], cents[s:e], valid[s:e], balance)
-            acc_out[s:e], reason_out[s:e], bal_out[s:e] = a, r, b
-            balance = int(b[-1])
+        kinds, cents, valid = _amounts(pdf)
+        starts = pdf["start_cents"].to_numpy(dtype=np.int64)
+        posted = []
+        for s, e in _runs(accounts):
+            if accounts[s] != current:
+                current, balance = accounts[s], int(starts[s])
+            posted.append(_post_block(kinds[s:e], cents[s:e], valid[s:e], balance))
+            balance = int(posted[-1][2][-1])
+        accepted, reasons, balances = (np.concatenate(part) for part in zip(*posted))
+        signed = np.where(kinds == "deposit", cents, -cents)
         yield pd.DataFrame({
             "entry_id": pdf["entry_id"].to_numpy(),
             "account_id": accounts,
             "entry_ts": pdf["entry_ts"].to_numpy(),
-            "accepted": acc_out,
-            "reason": reason_out,
-            "balance_cents": bal_out,
+            "accepted": accepted,
+            "reason": reasons,
+            "balance_cents": balances,
+            "moved_cents": np.where(accepted, signed, 0),
         })
 
 
+def _sum_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per block of an account's entries in a range; ``moves`` holds their signed amounts."""
+    place = 0
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        accounts = pdf["account_id"].to_numpy()
+        kinds, cents, valid = _amounts(pdf)
+        signed = np.where(kinds == "deposit", cents, -cents)
+        blocks = []
+        for start, end in _runs(accounts):
+            for s in range(start, end, BLOCK):
+                e = min(s + BLOCK, end)
+                moves = signed[s:e][valid[s:e]]
+                after_withdrawals = np.cumsum(moves)[moves < 0]
+                need = -int(after_withdrawals.min()) if len(after_withdrawals) else NEEDS_NOTHING
+                blocks.append((accounts[s], pdf["_range"].iat[s], place, pdf["opening_cents"].iat[s],
+                               int(moves.sum()), need, moves.astype("<i8").tobytes()))
+                place += 1
+        yield pd.DataFrame(blocks, columns=["account_id", "_range", "place", "opening_cents", "net", "need", "moves"])
+
+
+def _carry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The balance with which an account enters each of its ranges, from its blocks in order."""
+    account, entered, balance = None, None, 0
+    for pdf in batches:
+        starts = []
+        for block in pdf.itertuples(index=False, name=None):
+            block_account, block_range, _, opening, net, need, moves = block
+            if block_account != account:
+                account, entered, balance = block_account, None, opening
+            if block_range != entered:
+                entered = block_range
+                starts.append((account, entered, balance))
+            if balance >= need:
+                balance += net
+                continue
+            for move in np.frombuffer(moves, "<i8").tolist():
+                if move > 0 or balance + move >= 0:
+                    balance += move
+        yield pd.DataFrame(starts, columns=["account_id", "_range", "start_cents"])
+
+
 def prepare_entries(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     """Distinct entries with normalised kind, amount in cents and the account's opening balance in cents."""
     opening = accounts.select("account_id", (F.col("opening_balance") * 100).cast("bigint").alias("opening_cents"))
@@ -148,99 +199,26 @@ def prepare_entries(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def _sequential(rows: DataFrame, partitions: int) -> DataFrame:
-    """Post rows (with ``_chunk`` and ``chunk_gap``) one account at a time, in order."""
-    ordered = rows.repartition(partitions, "account_id").sortWithinPartitions("account_id", "_chunk", "entry_ts", "entry_id")
-    return ordered.mapInPandas(_poster, POSTED_SCHEMA)
-
-
-def _reason(kind, valid):
-    return (F.when(valid, F.lit(REASON_OK))
-            .when(kind.isin(*KNOWN_KINDS), F.lit(REASON_NON_POSITIVE))
-            .otherwise(F.lit(REASON_UNKNOWN)))
-
+def post_prepared(prepared: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Post prepared entries (see ``prepare_entries``); one row per entry with the balance after it and
+    what it added to the balance, in cents.
 
-def post_prepared(prepared: DataFrame, partitions: int | None = None, rows_per_chunk: int = 2_000_000) -> DataFrame:
-    """Post prepared entries (see ``prepare_entries``); one row per entry with the balance in cents.
-
-    One small aggregate job measures the largest account.  If every account fits in one
-    task, accounts are posted sequentially, each in one task.  Otherwise large accounts
-    are cut into ordered chunks and posted optimistically in parallel:
-
-    * per chunk, a window pass gives its net movement with every entry accepted and the
-      least starting balance at which none of its withdrawals is rejected (``need``);
-    * chunk starts follow from a prefix sum of nets over the small chunk table; a chunk
-      whose start covers its need posts without rejections, balances being the start plus
-      the running movement.  Rejections only ever leave more money, so such a chunk
-      stays clean whatever happens before it;
-    * the remaining chunks go through the sequential poster, each starting from the
-      previous such chunk's end plus the movement of the clean chunks in between, and the
-      clean chunks after them are re-anchored on those exact end balances.
+    Spark sets the number of ranges by the size of the data unless ``ranges`` is given.  At most
+    one account goes on across each cut, so the accounts and balances that are broadcast are
+    fewer than the ranges.
     """
-    spark = prepared.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    pos = F.timestamp_diff("MICROSECOND", epoch, F.col("entry_ts")).cast("double")
-    stats = prepared.withColumn("_pos", pos).groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi")
-    )
-    largest = stats.agg(F.max("_cnt")).first()[0] or 0
-    if largest <= rows_per_chunk:
-        return _sequential(prepared.withColumn("_chunk", F.lit(0).cast("long")).withColumn("chunk_gap", F.lit(0).cast("long")), n)
-
-    n_chunks = F.ceil(F.col("_cnt") / F.lit(rows_per_chunk))
-    span = F.col("_hi") - F.col("_lo") + F.lit(1.0)
-    chunk = F.when(n_chunks <= 1, F.lit(0)).otherwise(
-        F.least(n_chunks - 1, F.floor((pos - F.col("_lo")) * n_chunks / span))
-    ).cast("long")
-    kind, cents = F.col("kind"), F.col("amount_cents")
-    valid = F.coalesce(cents > 0, F.lit(False)) & kind.isin(*KNOWN_KINDS)
-    signed = F.when(valid & (kind == "deposit"), cents).when(valid, -cents).otherwise(F.lit(0)).cast("long")
-    rows = prepared.join(stats, "account_id").withColumn("_chunk", chunk).drop("_cnt", "_lo", "_hi").withColumns(
-        {"_valid": valid, "_signed": signed}
-    )
-    w = Window.partitionBy("account_id", "_chunk").orderBy("entry_ts", "entry_id").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_run", F.sum("_signed").over(w))
-    rows = rows.withColumn("_need", F.when(F.col("_valid") & (kind == "withdraw"), cents - (F.col("_run") - F.col("_signed"))))
-    rows = cut_lineage(rows)
-
-    by_chunk = Window.partitionBy("account_id").orderBy("_chunk")
-    before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    chunks = rows.groupBy("account_id", "_chunk").agg(
-        F.sum("_signed").alias("net"), F.max("_need").alias("need"), F.first("opening_cents").alias("opening")
-    )
-    chunks = chunks.withColumn("opt_start", F.col("opening") + F.coalesce(F.sum("net").over(before), F.lit(0)))
-    chunks = chunks.withColumn("dirty", F.coalesce(F.col("opt_start") < F.col("need"), F.lit(False)))
-    chunks = chunks.withColumn(
-        "clean_before", F.coalesce(F.sum(F.when(~F.col("dirty"), F.col("net")).otherwise(0)).over(before), F.lit(0))
-    )
-    chunks = cut_lineage(chunks)
-
-    dirty = chunks.where("dirty")
-    gaps = dirty.withColumn(
-        "chunk_gap",
-        F.col("clean_before") - F.coalesce(F.lag("clean_before").over(Window.partitionBy("account_id").orderBy("_chunk")), F.lit(0)),
-    ).select("account_id", "_chunk", "chunk_gap")
-    dirty_rows = rows.join(gaps, ["account_id", "_chunk"], "inner").select(
-        "account_id", "entry_ts", "entry_id", "kind", "amount_cents", "opening_cents", "_chunk", "chunk_gap"
-    )
-    posted_dirty = cut_lineage(_sequential(dirty_rows, n).join(rows.select("entry_id", "_chunk"), "entry_id"))
-
-    ends = posted_dirty.groupBy("account_id", "_chunk").agg(
-        F.max_by("balance_cents", F.struct("entry_ts", "entry_id")).alias("end_balance")
-    )
-    anchored = chunks.join(ends, ["account_id", "_chunk"], "left").withColumn(
-        "anchor",
-        F.coalesce(
-            F.last(F.when(F.col("dirty"), F.col("end_balance") - F.col("clean_before")), ignorenulls=True).over(before),
-            F.col("opening"),
-        ),
-    ).where(~F.col("dirty")).select("account_id", "_chunk", (F.col("anchor") + F.col("clean_before")).alias("start"))
-    clean_rows = rows.join(anchored, ["account_id", "_chunk"], "inner").select(
-        "entry_id", "account_id", "entry_ts", F.col("_valid").alias("accepted"),
-        _reason(kind, F.col("_valid")).alias("reason"), (F.col("start") + F.col("_run")).alias("balance_cents"),
-    )
-    return clean_rows.unionByName(posted_dirty.drop("_chunk"))
+    order = ["account_id", "entry_ts", "entry_id"]
+    rows = cut_lineage(in_ranges(prepared, order, ranges))
+    n = (rows.agg(F.max("_range")).first()[0] or 0) + 1
+
+    def in_order(entries: DataFrame) -> DataFrame:
+        return entries.repartitionById(n, F.col("_range")).sortWithinPartitions(*order)
+
+    going_on = rows.groupBy("account_id").agg(F.min("_range").alias("low"), F.max("_range").alias("high")).where("low < high")
+    blocks = in_order(rows.join(F.broadcast(going_on.select("account_id")), "account_id", "left_semi")).mapInPandas(_sum_up, BLOCK_SCHEMA)
+    starts = blocks.repartition("account_id").sortWithinPartitions("account_id", "_range", "place").mapInPandas(_carry, START_SCHEMA)
+    entered = rows.join(F.broadcast(starts), ["account_id", "_range"], "left")
+    return in_order(entered.withColumn("start_cents", F.coalesce("start_cents", "opening_cents"))).mapInPandas(_poster, POSTED_SCHEMA)
 
 
 def cents_to_money(c, precision: int = 20):

@@ -1,8 +1,10 @@
-"""Bank-account jobs: interest, loan decisions, amount features, deposits, ledger posting,
+"""Bank-account jobs: interest, daily balances, loan decisions, amount features, deposits, ledger posting,
 and a nested region/branch layout of the accounts."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,6 @@ from tessera.functions.text import trim_ws
 from tessera.operators.ledger import cents_to_money, post_entries, post_prepared, prepare_entries
 from tessera.operators.quality import splittable
 from tessera.operators.sequences import running_sums
-from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 
@@ -175,12 +176,10 @@ def monthly_statements(entries: DataFrame, accounts: DataFrame) -> DataFrame:
 
     The balance before a month's first entry follows from the closing balance and the sums,
     so no month has to wait for the one before it."""
-    prepared = cut_lineage(prepare_entries(entries, accounts))
-    posted = post_prepared(prepared).select("entry_id", "accepted", "balance_cents")
-    accepted = lambda kind: F.sum(F.when(F.col("accepted") & (F.col("kind") == kind), F.col("amount_cents")).otherwise(0))
-    months = prepared.join(posted, "entry_id").groupBy("account_id", F.trunc("entry_ts", "month").alias("month")).agg(
-        accepted("deposit").alias("in"), accepted("withdraw").alias("out"), F.count_if(~F.col("accepted")).alias("rejected_count"),
-        F.max_by("balance_cents", F.struct(*POSTING_ORDER)).alias("end"))
+    moved = F.col("moved_cents")
+    months = post_prepared(prepare_entries(entries, accounts)).groupBy("account_id", F.trunc("entry_ts", "month").alias("month")).agg(
+        F.sum(F.greatest(moved, F.lit(0))).alias("in"), F.sum(F.greatest(-moved, F.lit(0))).alias("out"),
+        F.count_if(~F.col("accepted")).alias("rejected_count"), F.max_by("balance_cents", F.struct(*POSTING_ORDER)).alias("end"))
     return months.withColumn("start", F.expr("end - in + out")).select(
         "account_id", "month", cents_to_money("start").alias("opening_balance"), cents_to_money("in").alias("deposits"),
         cents_to_money("out").alias("withdrawals"), "rejected_count", cents_to_money("end").alias("closing_balance"))
@@ -203,6 +202,40 @@ SELECT account_id, month, arg_min(before, rn) AS opening_balance,
 FROM m GROUP BY account_id, month""")
 
 
+def interest_on_daily_balances(entries: DataFrame, accounts: DataFrame, year: int) -> DataFrame:
+    """Per account with a rate: the mean of the year's end-of-day balances and one year's simple interest on it.
+
+    What an entry adds to the balance counts for the days from its own to the year's end, so the
+    mean is a plain sum over the entries and no day needs a row of its own.
+    """
+    end, days = dt.date(year + 1, 1, 1), (dt.date(year + 1, 1, 1) - dt.date(year, 1, 1)).days
+    counted = F.greatest(F.lit(0), F.least(F.lit(days), F.datediff(F.lit(end), "entry_ts")))
+    moved = post_prepared(prepare_entries(entries, accounts)).groupBy("account_id").agg(
+        F.sum(F.col("moved_cents").cast("decimal(20,0)") * counted).alias("cent_days"))
+    opening = F.coalesce("opening_balance", F.lit(0)).cast("double")
+    average = opening + F.coalesce("cent_days", F.lit(0)).cast("double") / F.lit(100.0 * days)
+    return accounts.where("rate_pct is not null").join(moved, "account_id", "left").select(
+        "account_id", average.alias("average_balance"), (average * F.col("rate_pct").cast("double") / 100).alias("interest"))
+
+
+def daily_balance_interest(spark, root, year=2025):
+    """Interest each account earns or owes for a year on its daily balances, after posting the whole ledger."""
+    return interest_on_daily_balances(_entries(spark, root), _accounts(spark, root), year)
+
+
+DAILY_BALANCE_INTEREST_SQL = ACCOUNT_LEDGER_SQL.replace(
+    "SELECT entry_id, account_id, reason = 'ok' AS accepted, reason, bal AS balance_after FROM p", """
+, m AS (SELECT p.account_id, n.entry_ts, arg_max(p.bal, p.rn) AS bal
+        FROM p JOIN n ON n.account_id = p.account_id AND n.rn = p.rn GROUP BY p.account_id, n.entry_ts),
+d AS (SELECT a.account_id, a.rate_pct, coalesce(a.opening_balance, 0) AS ob, day + INTERVAL 1 DAY AS day_end
+      FROM accounts a, generate_series(TIMESTAMP '2025-01-01', TIMESTAMP '2025-12-31', INTERVAL 1 DAY) s(day)
+      WHERE a.rate_pct IS NOT NULL)
+SELECT d.account_id, avg(CAST(coalesce(m.bal, d.ob) AS DOUBLE)) AS average_balance,
+       avg(CAST(coalesce(m.bal, d.ob) AS DOUBLE)) * CAST(any_value(d.rate_pct) AS DOUBLE) / 100 AS interest
+FROM d ASOF LEFT JOIN m ON m.account_id = d.account_id AND m.entry_ts < d.day_end
+GROUP BY d.account_id""")
+
+
 def nested_layout(accounts: DataFrame, block_size: int = 1000) -> DataFrame:
     """Accounts as nested lists: per region and block a list of branches, each with its list of accounts.
 

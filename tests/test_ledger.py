@@ -5,9 +5,12 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators.ledger import post_prepared, prepare_entries
+from tessera.plans import accounts as jobs
 from tessera.sources.tables import LEDGER_SCHEMA
+from tests.compare import assert_same
 
 
 def _made_up_ledger(spark, seed):
@@ -51,12 +54,45 @@ def _python_post(rows, openings):
     return out
 
 
-@pytest.mark.parametrize("rows_per_chunk", [100, 2_000_000])
-def test_post_prepared_matches_sequential_loop(spark, rows_per_chunk):
+@pytest.mark.parametrize("ranges", [None, 2, 9])
+def test_post_prepared_matches_sequential_loop(spark, ranges):
     rows, entries, accounts = _made_up_ledger(spark, 7)
     expected = _python_post(rows, {"AC_LOW": Decimal("10.00"), "AC_RICH": Decimal("50000.00")})
-    posted = post_prepared(prepare_entries(entries, accounts), rows_per_chunk=rows_per_chunk)
+    posted = post_prepared(prepare_entries(entries, accounts), ranges=ranges)
     got = {r["entry_id"]: (r["accepted"], r["reason"], r["balance_cents"]) for r in posted.collect()}
     assert got == expected
     rejected = sum(1 for v in expected.values() if v[1] == "insufficient")
     assert rejected > 20
+
+
+def test_an_account_that_often_runs_dry_is_posted_in_many_tasks(spark):
+    _, entries, accounts = _made_up_ledger(spark, 11)
+    posted = post_prepared(prepare_entries(entries.where("account_id = 'AC_LOW'"), accounts), ranges=8)
+    shares = posted.groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) == 8 and max(r["count"] for r in shares) < 2 * entries.where("account_id = 'AC_LOW'").count() / 8
+
+
+def test_no_entries_give_no_rows(spark):
+    _, entries, accounts = _made_up_ledger(spark, 3)
+    assert post_prepared(prepare_entries(entries.where("entry_id < 0"), accounts)).isEmpty()
+
+
+@pytest.mark.parametrize("job,sql", [
+    (jobs.account_ledger, jobs.ACCOUNT_LEDGER_SQL),
+    (jobs.ledger_monthly_statement, jobs.LEDGER_MONTHLY_STATEMENT_SQL),
+    (jobs.daily_balance_interest, jobs.DAILY_BALANCE_INTEREST_SQL),
+], ids=["ledger", "statement", "interest"])
+def test_ledger_jobs_match_reference_sql(spark, small_dir, odd_dir, job, sql):
+    for folder in (small_dir, odd_dir):
+        assert_same(job(spark, folder), folder, sql)
+
+
+def test_a_deposit_on_the_last_day_counts_for_one_day(spark):
+    """A made-up account: 1000 all year, 365 more on 31 December."""
+    day = dt.datetime(2025, 12, 31, 18)
+    entries = spark.createDataFrame([(1, "A", day, "deposit", Decimal(365), day)], LEDGER_SCHEMA)
+    accounts = spark.createDataFrame(
+        [("A", Decimal(1000), Decimal(10)), ("IDLE", None, Decimal(5)), ("NO_RATE", Decimal(7), None)],
+        "account_id string, opening_balance decimal(14,2), rate_pct decimal(5,2)")
+    rows = {r["account_id"]: (r["average_balance"], r["interest"]) for r in jobs.interest_on_daily_balances(entries, accounts, 2025).collect()}
+    assert rows == {"A": (1001.0, pytest.approx(100.1)), "IDLE": (0.0, 0.0)}
