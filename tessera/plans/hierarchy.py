@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.graph import forest_depth, totals_below
+from tessera.operators.graph import forest_depth, nearest_above, totals_below
+from tessera.operators.quality import splittable
+from tessera.plans.changelog import changelog_apply
 from tessera.sources.tables import read_table
 
 
@@ -30,3 +33,23 @@ WITH RECURSIVE below(boss, member) AS (
 SELECT boss AS employee_id, count(*) AS team_size, CAST(coalesce(sum(salary), 0) AS DECIMAL(20,2)) AS team_salary
 FROM below JOIN employees ON employee_id = member WHERE boss <> member GROUP BY boss
 """
+
+
+def managers_among(employees: DataFrame, present: DataFrame) -> DataFrame:
+    """Old and new manager of every employee whose id is in ``present`` (a column ``employee_id``).
+
+    Whoever's manager has left gets the nearest one above who is still there, NULL if there is
+    none or if it would be the employee."""
+    ids = present.select("employee_id").where("employee_id is not null").distinct()
+    above = nearest_above(employees, "employee_id", "manager_id", ids)
+    successor = splittable(above.select(F.col("employee_id").alias("manager_id"), "nearest").unionByName(
+        ids.select(F.col("employee_id").alias("manager_id"), F.col("employee_id").alias("nearest"))))
+    staff = employees.select("employee_id", "manager_id").join(ids, "employee_id", "left_semi")
+    return staff.join(successor, "manager_id", "left").select(
+        "employee_id", F.col("manager_id").alias("old_manager_id"),
+        F.when(F.col("nearest") != F.col("employee_id"), F.col("nearest")).alias("new_manager_id"))
+
+
+def managers_after_departures(spark, root):
+    """After the change log's departures, everyone's manager or the nearest one above who is still there."""
+    return managers_among(read_table(spark, root, "employees"), changelog_apply(spark, root))
