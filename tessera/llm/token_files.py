@@ -18,6 +18,7 @@ NULL and empty texts have the end mark only.
 from __future__ import annotations
 
 import re
+import string
 import uuid
 from collections.abc import Iterator
 
@@ -27,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tessera.llm.shared_files import open_folder
 from tessera.session import cut_lineage
@@ -40,25 +42,51 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space with the word after it.  A byte-level pre-tokenizer never joins a character that
 #: isn't white space with white space after it, so these parts can be encoded on their own.
 PART = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: Letters that every version of Unicode in use knows as such: Latin, Greek and Cyrillic.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0391-\u03a1\u03a3-\u03ce\u0400-\u0481\u048a-\u052f"
+#: A line break, a word or number with the space before it, and punctuation.  The usual byte-level
+#: pattern always cuts between these three and never within the second.
+PLAIN = re.compile(rf"(\n?)( ?(?:[{LETTERS}]+|[0-9]+))([{re.escape(string.punctuation)}]*)")
 
 
-class WordEncoder:
-    """A byte-level tokenizer that encodes each distinct word once while it is remembered."""
+class WordEncoder(dict[str, bytes]):
+    """A byte-level tokenizer that encodes each distinct word once while it is remembered.
+
+    Plain words go straight to the tokenizer's model, several times faster than through all its steps.
+    """
 
     def __init__(self, definition: str, dtype: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.dtype = dtype
-        self.known: dict[str, bytes] = {}
+        split = self.tokenizer.pre_tokenizer
+        self.usual = (
+            isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space and self.tokenizer.normalizer is None
+            and all(token.special for token in self.tokenizer.get_added_tokens_decoder().values()))
+        # How the model spells the characters of plain words.
+        characters = re.findall(f"[ 0-9{LETTERS}]", "".join(map(chr, range(0x530)))) if self.usual else []
+        self.spelling = {ord(c): split.pre_tokenize_str(c)[0][0] for c in characters}
+
+    def __missing__(self, part: str) -> bytes:
+        plain = PLAIN.fullmatch(part) if self.usual else None
+        if plain is None:
+            ids = self._packed(self.tokenizer.encode(part, add_special_tokens=False).ids)
+        elif plain[2] == part:
+            ids = self._packed([token.id for token in self.model.tokenize(part.translate(self.spelling))])
+        else:
+            ids = b"".join(self[piece] for piece in plain.groups() if piece)
+        self[part] = ids
+        return ids
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return np.array(ids, dtype=self.dtype).tobytes()
 
     def encode(self, text: str) -> bytes:
-        parts = PART.findall(text)
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        known = self.known
-        for part in set(parts).difference(known):
-            known[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
-        return b"".join(map(known.__getitem__, parts))
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, PART.findall(text)))
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
