@@ -76,7 +76,11 @@ class WordEncoder(dict[str, bytes]):
         elif plain[2] == part:
             ids = self._packed([token.id for token in self.model.tokenize(part.translate(self.spelling))])
         else:
-            ids = b"".join(self[piece] for piece in plain.groups() if piece)
+            # A new word is remembered without its punctuation, since most new words are rare.
+            new = plain[2] not in self
+            ids = b"".join([self[piece] for piece in plain.groups() if piece])
+            if new:
+                return ids
         self[part] = ids
         return ids
 
